@@ -1,0 +1,26 @@
+"""Rows carried as (row, count) and expanded back without one task emitting a whole group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def expand_counts(df: DataFrame, count: str, spread_by: Sequence[str], chunk: int = 10_000) -> DataFrame:
+    """Repeat each row ``count`` times (rows with a count below 1 vanish).
+
+    A large count is first cut into chunks of at most ``chunk`` copies; the chunks are
+    hash-partitioned on ``spread_by`` plus the chunk number, so the copies of one hot row are
+    written by many tasks.
+    """
+    n = F.col(count)
+    positive = df.where(n >= 1)
+    chunks = positive.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))))
+    sized = chunks.withColumn("_len", F.least(F.lit(chunk).cast("long"),
+                                              n - F.col("_chunk") * chunk))
+    spread = sized.repartition(*spread_by, "_chunk")
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_len")))) \
+        .drop("_chunk", "_len", "_copy", count)

@@ -22,3 +22,22 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 name: str = "rank") -> DataFrame:
     """Add the 1-based position of each row within its group under ``order``."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """A 1-based rank over the whole frame without gathering it into one task.
+
+    Rows are range-partitioned on ``order``; each partition numbers its own rows and adds the
+    row count of the partitions before it (one small row per partition). ``order`` must be a
+    total order (end it with a unique column) for the rank to be deterministic.
+    """
+    parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    numbered = parted.withColumn("_local", local)
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
+        .withColumn(name, F.col("_offset") + F.col("_local")) \
+        .drop("_part", "_local", "_offset")
