@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLE_NAMES = ["card_sets", "cards", "sealed_products", "price_map", "price_history",
                "sealed_history", "graded_sales", "vendor_quotes", "card_inventory", "card_txns",
@@ -80,6 +80,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
