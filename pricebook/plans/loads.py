@@ -34,8 +34,7 @@ def load_cards_from_pages(spark: SparkSession, pages_path: str, stored: DataFram
     The merged table is written to ``out_path`` and read back from there.
     """
     docs, bad = files.read_paged_json(spark, pages_path)
-    # the JSON parser flags corrupt lines only when a data column is read alongside
-    bad_pages = bad.agg(F.count(F.lit(1)).alias("n"), F.max("totalCount")).first()["n"]
+    bad_pages = bad.count()
     loaded = project_cards(docs)
     merged = upsert(stored.select(*CARD_ROW_COLUMNS), loaded, ["cardid"])
     return write_new_version(spark, merged, out_path), bad_pages
