@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pricebook.functions.dates import HORIZONS, date_back, micros_back, utc_date
 from pricebook.functions.money import percent_change, price_change
 from pricebook.functions.order import time_then_id, time_then_price
+from pricebook.operators import skew
 from pricebook.operators.lookups import known_items
 from pricebook.sources.tables import read_table
 
@@ -208,15 +209,22 @@ def latest_graded_sale(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS) -> D
         F.max("sold_date").alias("sold_date"))
 
 
-def graded_lookups(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS) -> DataFrame:
+def graded_lookups(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS,
+                   rows_per_split: int = skew.MIN_ROWS_PER_SPLIT) -> DataFrame:
     """Per key: the current sale, the strictly earlier previous sale and the horizon answers.
 
     Output: keys, ``id``, ``price``, ``sold_date`` of the current sale, ``prev_id``,
     ``prev_price``, ``prev_sold_date`` and per horizon ``H``: ``target_H`` (epoch micros),
     ``id_H``, ``price_H``, ``sold_date_H``. Keys with a NULL part get NULL look-ups.
+
+    Every sale is paired with its key's current sale. A key with more than ``rows_per_split``
+    sales (see ``operators.skew``) is split, so a hot card is paired by many tasks.
     """
     priced = sales.where(F.col("price").isNotNull()).select(*keys, "id", "price", "sold_date")
-    current = latest_graded_sale(priced, keys)
+    order = time_then_id(F.col("sold_date"), F.col("id"))
+    current = priced.groupBy(*keys).agg(
+        F.max_by("id", order).alias("id"), F.max_by("price", order).alias("price"),
+        F.max("sold_date").alias("sold_date"), F.count(F.lit(1)).alias("_rows"))
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
@@ -225,8 +233,11 @@ def graded_lookups(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS) -> DataF
         *keys, F.col("sold_date").alias("_cur_ts"),
         *[micros_back(F.col("sold_date"), d, m).alias(f"target_{label}")
           for label, d, m in HORIZONS])
-    paired = priced.where(complete).join(anchors, list(keys))
-    order = time_then_id(F.col("sold_date"), F.col("id"))
+    hot = skew.hot_keys(current.where(complete).select(*keys, "_rows"), keys, "_rows",
+                        rows_per_split)
+    paired = skew.spread_rows(priced.where(complete), hot, keys, F.col("id")).join(
+        skew.repeat_per_split(anchors, hot, keys), [*keys, skew.SPLIT]).drop(skew.SPLIT)
+    current = current.drop("_rows")
     micros = F.unix_micros(F.col("sold_date"))
     aggs = []
     before = F.when(F.col("sold_date") < cur_ts, order)

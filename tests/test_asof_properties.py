@@ -102,3 +102,17 @@ def test_graded_lookups_equal_a_loop(spark, seed):
             target = cur[5] - (day - _target(day, days, months))
             upto = [s for s in sales if s[5] <= target]
             assert getattr(r, f"id_{label}") == (upto[-1][0] if upto else None)
+
+
+def test_split_hot_keys_give_the_same_lookups(spark):
+    rng = random.Random(9)
+    base = dt.datetime(2024, 3, 31, 12, tzinfo=dt.timezone.utc)
+    rows = []
+    for ident in range(1, 400):
+        key = 0 if ident < 300 else ident % 5  # key 0 holds three quarters of the sales
+        sold = base - dt.timedelta(days=rng.randint(0, 500), seconds=rng.choice([0, 0, 7]))
+        rows.append((ident, f"s1-{key}", "normal", "PSA 10", Decimal(rng.randint(1, 99)), sold))
+    sales = spark.createDataFrame(rows, GRADED_SALES)
+    whole = {r.cardid: r for r in changes.graded_lookups(sales, rows_per_split=10_000).collect()}
+    split = {r.cardid: r for r in changes.graded_lookups(sales, rows_per_split=20).collect()}
+    assert whole == split
