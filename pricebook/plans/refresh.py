@@ -191,12 +191,13 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
-def nightly_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+def nightly_refresh_job(spark: SparkSession, root: str,
+                        rate_responses: DataFrame | None = None) -> DataFrame:
     """One refresh over the tables under ``root``, run as of the day after the latest quote."""
     quotes = read_table(spark, root, "vendor_quotes")
     last = quotes.agg(F.max(utc_date(F.col("fetched_at")))).first()[0]
     run_day = (last or dt.date(1970, 1, 1)) + dt.timedelta(days=1)
     run_ts = dt.datetime.combine(run_day, dt.time(1, 35), tzinfo=dt.timezone.utc)
     folder = new_work_dir(spark, "nightly-refresh")
-    return nightly_refresh(spark, root, folder, run_ts, quotes)
+    return nightly_refresh(spark, root, folder, run_ts, quotes, rate_responses)
 
