@@ -65,6 +65,19 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(loaded)
 
 
+def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``upsert``, but only the batch's columns are replaced (NULLs included); the
+    target's other columns keep their stored values, and are NULL for new keys."""
+    others = [c for c in target.columns if c not in batch.columns]
+    kept = target.join(batch.select(*keys), _null_safe_match(target, batch.select(*keys), keys),
+                       "left_anti")
+    stored = target.select(*keys, *others)
+    loaded = batch.join(stored, _null_safe_match(batch, stored, keys), "left") \
+        .select(*[batch[c] for c in batch.columns], *[stored[c] for c in others]) \
+        .select(*target.columns)
+    return kept.unionByName(loaded)
+
+
 def write_new_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a fresh folder and return the table read back from it."""
     df.write.mode("errorifexists").parquet(path)

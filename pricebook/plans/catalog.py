@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from pricebook.functions.dates import parse_slash_date
 from pricebook.functions.text import redirect_product_id, set_of_card, variant_label, webp_path
-from pricebook.operators.merge import new_rows, upsert
+from pricebook.operators.lookups import filter_scope
+from pricebook.operators.merge import new_rows, upsert, upsert_columns
 from pricebook.operators.ranking import global_rank
 from pricebook.sources.tables import read_table
 
@@ -201,6 +202,22 @@ def absent_mappings(mappings: DataFrame, price_map: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- set table
 
+def project_sets(docs: DataFrame, image_base: str) -> DataFrame:
+    """Set documents to set rows; the symbol and logo links are ``<image_base>/<id>/symbol.png``
+    and ``.../logo.png``, and the document's own image links are left to the asset jobs."""
+    folder = F.concat(F.lit(image_base.rstrip("/") + "/"), F.col("id"))
+    return docs.select(
+        F.col("id").alias("setid"), "name", "series",
+        F.col("printedTotal").alias("printedtotal"), "total", "legalities",
+        F.col("ptcgoCode").alias("ptcgocode"),
+        parse_slash_date(F.col("releaseDate")).alias("releaseddate"),
+        F.to_timestamp(F.try_to_timestamp(F.col("updatedAt"), F.lit("yyyy/MM/dd HH:mm:ss")))
+        .alias("updatedat"),
+        F.concat(folder, F.lit("/symbol.png")).alias("imgsymbol"),
+        F.concat(folder, F.lit("/logo.png")).alias("imglogo"))
+
+
+
 SET_COLUMNS = ["setid", "name", "series", "printedtotal", "total", "ptcgocode", "releaseddate",
                "slug"]
 
@@ -251,8 +268,9 @@ def ordered_set_catalogue_job(spark: SparkSession, root: str) -> DataFrame:
     return ordered_set_catalogue(read_table(spark, root, "card_sets"))
 
 
-def catalogue_page_plan_job(spark: SparkSession, root: str) -> DataFrame:
-    return catalogue_page_plan(read_table(spark, root, "card_sets"))
+def catalogue_page_plan_job(spark: SparkSession, root: str,
+                            only_sets: Sequence[str] = ()) -> DataFrame:
+    return catalogue_page_plan(filter_scope(read_table(spark, root, "card_sets"), only_sets))
 
 
 def search_tokens_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.text import set_of_card
-from pricebook.operators.merge import upsert, write_new_version
-from pricebook.plans.catalog import enrich_cards_with_set
+from pricebook.operators.merge import upsert, upsert_columns, write_new_version
+from pricebook.plans.catalog import enrich_cards_with_set, project_sets
 from pricebook.sources import files
 
 CARD_ROW_COLUMNS = ["cardid", "name", "supertype", "subtypes", "hp", "number", "artist",
@@ -40,6 +40,18 @@ def load_cards_from_pages(spark: SparkSession, pages_path: str, stored: DataFram
     return write_new_version(spark, merged, out_path), bad_pages
 
 
+def load_sets_from_pages(spark: SparkSession, pages_path: str, stored: DataFrame,
+                         image_base: str, out_path: str) -> tuple[DataFrame, int]:
+    """Upsert the sets of every readable page into ``stored``; returns (table, bad pages).
+
+    Loaded columns replace the stored ones, NULLs included; columns the documents do not carry
+    (the vendor group id, the slug) keep their stored values.
+    """
+    docs, bad = files.read_set_pages(spark, pages_path)
+    merged = upsert_columns(stored, project_sets(docs, image_base), ["setid"])
+    return write_new_version(spark, merged, out_path), bad.count()
+
+
 def load_cards_from_json_files(spark: SparkSession, path: str, stored: DataFrame,
                                sets: DataFrame, out_path: str) -> DataFrame:
     """Load per-set JSON arrays of card documents: embed each card's set and upsert by cardid.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pricebook.sources.schemas import TABLES
 
@@ -29,6 +29,16 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
+def scan_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None,
+               where: Column | None = None) -> DataFrame:
+    """Read chosen columns and rows of a table; the row filter reaches the Parquet scan where
+    it can, and may name columns that are not selected."""
+    df = read_table(spark, root, name)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*columns) if columns is not None else df
+
+
 class Tables:
     """Lazy accessor for the tables under one root: ``Tables(spark, root).price_history``."""
 

@@ -71,3 +71,28 @@ def test_expand_counts_repeats_rows_across_chunks(spark):
     out = expand_counts(df, "n", ["k"], chunk=10)
     counts = {r.k: r.c for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert counts == {"a": 3, "c": 25}
+
+
+def test_upsert_columns_keeps_columns_the_batch_lacks(spark):
+    from pricebook.operators.merge import upsert_columns
+    stored = spark.createDataFrame([("a", "x", 1), ("b", "y", 2)], "k string, s string, n int")
+    batch = spark.createDataFrame([("a", None), ("c", "z")], "k string, s string")
+    once = upsert_columns(stored, batch, ["k"])
+    assert _rows(once) == [("a", None, 1), ("b", "y", 2), ("c", "z", None)]
+    assert _rows(upsert_columns(once, batch, ["k"])) == _rows(once)
+
+
+def test_filter_scope_allow_list_and_required_columns(spark):
+    from pricebook.operators.lookups import filter_scope
+    df = spark.createDataFrame([("s1", 1), ("s2", None), ("s3", 3), (None, 4)], "setid string, id long")
+    assert _rows(filter_scope(df, [], ["id"])) == [("s1", 1), ("s3", 3), (None, 4)]
+    assert _rows(filter_scope(df, ["s2", "s3"], ["id"])) == [("s3", 3)]
+
+
+def test_quote_batches_for_chosen_sets(spark, sf001):
+    from pricebook.plans import ingest
+    every = ingest.quote_batches_job(spark, sf001, "sealed")
+    some = {r.setid for r in every.select("setid").limit(2).collect()}
+    chosen = ingest.quote_batches_job(spark, sf001, "sealed", only_sets=sorted(some))
+    assert {r.setid for r in chosen.collect()} == some
+    assert _rows(chosen) == _rows(every.where(every.setid.isin(sorted(some))))
