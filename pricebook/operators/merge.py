@@ -27,6 +27,28 @@ def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return batch.join(stored, _null_safe_match(batch, stored, keys), "left_anti")
 
 
+def _cut_to_batch_range(target: DataFrame, batch: DataFrame, range_column: str) -> DataFrame:
+    """``target`` restricted to the batch's min..max of a date key (NULLs kept); the bounds are
+    literals, so the cut reaches the target's scan."""
+    bounds = batch.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi")).first()
+    if bounds["lo"] is None:
+        return target.where(F.col(range_column).isNull())
+    return target.where(F.col(range_column).isNull()
+                        | F.col(range_column).between(bounds["lo"], bounds["hi"]))
+
+
+def mark_new(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+             range_column: str | None = None, flag: str = "_new") -> DataFrame:
+    """``batch`` with a boolean ``flag``: true where its key is not in ``target`` (NULL key parts
+    compare as equal). One left join against the target's distinct keys."""
+    if range_column is not None:
+        target = _cut_to_batch_range(target, batch, range_column)
+    stored = target.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    marked = batch.join(stored, _null_safe_match(batch, stored, keys), "left")
+    return marked.select(*[batch[c] for c in batch.columns],
+                         F.col("_stored").isNull().alias(flag))
+
+
 def append_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                      range_column: str | None = None) -> DataFrame:
     """The rows to append: unseen keys only, so the stored row always wins and reruns add nothing.
@@ -35,12 +57,7 @@ def append_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     that column; the bounds are literals, so the cut reaches the target's scan.
     """
     if range_column is not None:
-        bounds = batch.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi")).first()
-        if bounds["lo"] is None:
-            target = target.where(F.col(range_column).isNull())
-        else:
-            target = target.where(F.col(range_column).isNull()
-                                  | F.col(range_column).between(bounds["lo"], bounds["hi"]))
+        target = _cut_to_batch_range(target, batch, range_column)
     return new_rows(target, batch, keys)
 
 

@@ -96,3 +96,13 @@ def test_quote_batches_for_chosen_sets(spark, sf001):
     chosen = ingest.quote_batches_job(spark, sf001, "sealed", only_sets=sorted(some))
     assert {r.setid for r in chosen.collect()} == some
     assert _rows(chosen) == _rows(every.where(every.setid.isin(sorted(some))))
+
+
+def test_mark_new_flags_stored_keys_with_nulls_equal(spark):
+    import datetime as dt
+    from pricebook.operators.merge import mark_new
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    stored = spark.createDataFrame([("a", d1, 1), (None, d1, 2), ("a", d1, 3)], KV)
+    batch = spark.createDataFrame([("a", d1, 9), (None, d1, 9), ("a", d2, 4)], KV)
+    got = _rows(mark_new(stored, batch, ["k", "d"], range_column="d"))
+    assert got == [("a", d1, 9, False), ("a", d2, 4, True), (None, d1, 9, False)]
