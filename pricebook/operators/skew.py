@@ -26,17 +26,25 @@ MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
-             rows_per_split: int = MIN_ROWS_PER_SPLIT, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+             rows_per_split: int = MIN_ROWS_PER_SPLIT, max_hot: int = MAX_HOT_KEYS,
+             tie_break: Sequence[Column] = ()) -> DataFrame:
     """The largest keys with more than ``rows_per_split`` rows, with the splits each needs.
 
     ``counts`` holds one row per key with its row count. At most ``max_hot`` keys come out, so
     the result is safe to broadcast. This bounds only which keys are split; every row is still
     processed. A key left unsplit holds no more rows than the smallest key taken, and
     ``max_hot`` keys of that size fit in the data, so it holds at most 1/``max_hot`` of the rows.
+    ``tie_break`` orders keys of equal size, after which the keys themselves decide.
     """
     n = F.col(count_col)
-    largest = counts.where(n > rows_per_split).orderBy(n.desc()).limit(max_hot)
-    return largest.select(*keys, F.ceil(n / F.lit(rows_per_split)).cast("int").alias(_SPLITS))
+    order = [n.desc(), *tie_break, *[F.col(k).asc_nulls_first() for k in keys]]
+    largest = counts.where(n > rows_per_split).orderBy(*order).limit(max_hot)
+    return largest.select(*keys, splits_for(n, rows_per_split).alias(_SPLITS))
+
+
+def splits_for(count: Column, rows_per_split: int) -> Column:
+    """How many splits a key of ``count`` rows gets."""
+    return F.greatest(F.lit(1), F.ceil(count / F.lit(rows_per_split))).cast("int")
 
 
 def spread_rows(rows: DataFrame, hot: DataFrame, keys: Sequence[str], by: Column) -> DataFrame:
@@ -46,8 +54,14 @@ def spread_rows(rows: DataFrame, hot: DataFrame, keys: Sequence[str], by: Column
     return tagged.withColumn(SPLIT, F.pmod(F.xxhash64(by), splits).cast("int")).drop(_SPLITS)
 
 
-def repeat_per_split(one_per_key: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each row once per split of its key (once for ordinary keys), numbered by ``_split``."""
-    tagged = one_per_key.join(F.broadcast(hot), list(keys), "left")
-    last = F.coalesce(F.col(_SPLITS), F.lit(1)) - 1
-    return tagged.withColumn(SPLIT, F.explode(F.sequence(F.lit(0), last))).drop(_SPLITS)
+def repeat_per_split(one_per_key: DataFrame, hot: DataFrame, keys: Sequence[str],
+                     count_col: str, rows_per_split: int = MIN_ROWS_PER_SPLIT) -> DataFrame:
+    """Repeat each row once per split of its key (once for ordinary keys), numbered by ``_split``.
+
+    A hot key's splits are worked out again from its own ``count_col`` with the rule of
+    ``hot_keys``, so ``hot`` serves only to say which keys are hot.
+    """
+    member = F.broadcast(hot.select(*keys, F.lit(True).alias("_hot")))
+    tagged = one_per_key.join(member, list(keys), "left")
+    splits = F.when(F.col("_hot"), splits_for(F.col(count_col), rows_per_split)).otherwise(1)
+    return tagged.withColumn(SPLIT, F.explode(F.sequence(F.lit(0), splits - 1))).drop("_hot")

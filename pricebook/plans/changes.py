@@ -217,44 +217,46 @@ def graded_lookups(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS,
     ``prev_price``, ``prev_sold_date`` and per horizon ``H``: ``target_H`` (epoch micros),
     ``id_H``, ``price_H``, ``sold_date_H``. Keys with a NULL part get NULL look-ups.
 
-    Every sale is paired with its key's current sale. A key with more than ``rows_per_split``
-    sales (see ``operators.skew``) is split, so a hot card is paired by many tasks.
+    Two passes over the sales. The first finds each complete key's latest sale time and row
+    count. The second left-joins every sale to its key's time and horizon targets, then one
+    aggregation per key picks the current sale and every look-up; keys with a NULL part match
+    no time, so their look-ups stay NULL. A key with more than ``rows_per_split`` sales is
+    split (see ``operators.skew``), so a hot card is joined and pre-aggregated by many tasks.
+    The hot-key choice and the targets read the same two aggregates of the first pass, so
+    Spark runs that pass once.
     """
     priced = sales.where(F.col("price").isNotNull()).select(*keys, "id", "price", "sold_date")
-    order = time_then_id(F.col("sold_date"), F.col("id"))
-    current = priced.groupBy(*keys).agg(
-        F.max_by("id", order).alias("id"), F.max_by("price", order).alias("price"),
-        F.max("sold_date").alias("sold_date"), F.count(F.lit(1)).alias("_rows"))
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    cur_ts = F.col("_cur_ts")
-    anchors = current.where(complete).select(
-        *keys, F.col("sold_date").alias("_cur_ts"),
-        *[micros_back(F.col("sold_date"), d, m).alias(f"target_{label}")
+    summary = priced.where(complete).groupBy(*keys).agg(
+        F.max("sold_date").alias("_cur_ts"), F.count(F.lit(1)).alias("_rows"))
+    hot = skew.hot_keys(summary, keys, "_rows", rows_per_split,
+                        tie_break=[F.col("_cur_ts").desc()])
+    anchors = summary.select(
+        *keys, "_cur_ts", "_rows",
+        *[micros_back(F.col("_cur_ts"), d, m).alias(f"target_{label}")
           for label, d, m in HORIZONS])
-    hot = skew.hot_keys(current.where(complete).select(*keys, "_rows"), keys, "_rows",
-                        rows_per_split)
-    paired = skew.spread_rows(priced.where(complete), hot, keys, F.col("id")).join(
-        skew.repeat_per_split(anchors, hot, keys), [*keys, skew.SPLIT]).drop(skew.SPLIT)
-    current = current.drop("_rows")
+    anchors = skew.repeat_per_split(anchors, hot, keys, "_rows", rows_per_split).drop("_rows")
+    paired = skew.spread_rows(priced, hot, keys, F.col("id")).join(
+        anchors, [*keys, skew.SPLIT], "left").drop(skew.SPLIT)
+    order = time_then_id(F.col("sold_date"), F.col("id"))
+    cur_ts = F.col("_cur_ts")
     micros = F.unix_micros(F.col("sold_date"))
-    aggs = []
     before = F.when(F.col("sold_date") < cur_ts, order)
-    aggs += [F.max_by("id", before).alias("prev_id"),
-             F.max_by("price", before).alias("prev_price"),
-             F.max(F.when(F.col("sold_date") < cur_ts, F.col("sold_date"))).alias("prev_sold_date")]
+    aggs = [F.max_by("id", order).alias("id"), F.max_by("price", order).alias("price"),
+            F.max("sold_date").alias("sold_date"),
+            F.max_by("id", before).alias("prev_id"),
+            F.max_by("price", before).alias("prev_price"),
+            F.max(F.when(F.col("sold_date") < cur_ts, F.col("sold_date"))).alias("prev_sold_date")]
     for label, _, _ in HORIZONS:
         target = F.col(f"target_{label}")
         upto = F.when(micros <= target, order)
-        aggs += [F.first(target).alias(f"target_{label}"),
+        aggs += [F.max(target).alias(f"target_{label}"),
                  F.max_by("id", upto).alias(f"id_{label}"),
                  F.max_by("price", upto).alias(f"price_{label}"),
                  F.max(F.when(micros <= target, F.col("sold_date"))).alias(f"sold_date_{label}")]
-    looked = paired.groupBy(*keys).agg(*aggs)
-    return current.join(looked, [current[k] == looked[k] for k in keys], "left") \
-        .select(*[current[k] for k in keys], "id", "price", "sold_date",
-                *[c for c in looked.columns if c not in keys])
+    return paired.groupBy(*keys).agg(*aggs)
 
 
 def graded_previous_sale(sales: DataFrame) -> DataFrame:
