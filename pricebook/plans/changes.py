@@ -259,6 +259,14 @@ def graded_lookups(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS,
     return paired.groupBy(*keys).agg(*aggs)
 
 
+def graded_current_prices(sales: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
+    """``current_price`` of the graded change table alone: the newest priced sale per key of
+    known cards, in one aggregation. Valuation needs nothing else of that table."""
+    items = known_items(cards, "cardid", sets).select("cardid")
+    current = latest_graded_sale(sales.join(items, "cardid", "left_semi"))
+    return current.select(*GRADED_KEYS, F.col("price").alias("current_price"))
+
+
 def graded_previous_sale(sales: DataFrame) -> DataFrame:
     """Per key, the newest priced sale strictly before its newest priced sale."""
     looked = graded_lookups(sales)

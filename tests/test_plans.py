@@ -21,15 +21,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _executed_plan(df) -> str:
+    """The final adaptive plan, after running the query; a reused shuffle shows as
+    ``ReusedExchange`` and is not counted again."""
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_plan_shape(spark, sf001, name):
     job, max_shuffles = JOBS[name]
-    plan = _plan(job(spark, sf001))
+    plan = _executed_plan(job(spark, sf001))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                    "BroadcastNestedLoopJoin"):
         assert banned not in plan, banned
-    shuffles = len(re.findall(r"Exchange hashpartitioning|Exchange rangepartitioning|"
-                              r"Exchange SinglePartition", plan))
+    shuffles = len(re.findall(r"(?<!Reused)Exchange (hashpartitioning|rangepartitioning|"
+                              r"SinglePartition)", plan))
     assert shuffles <= max_shuffles, (shuffles, plan)
     assert "Exchange SinglePartition" not in plan
 
