@@ -16,7 +16,7 @@ from pricebook.sources.tables import read_table
 DEFAULT_IMAGE_HOST = "https://product-images.example.test"
 SEALED_FORMATS = (("png", 1), ("jpg", 2))
 CONTENT_TYPES = {"webp": "image/webp", "png": "image/png", "jpg": "image/jpeg",
-                 "jpeg": "image/jpeg", "avif": "image/avif"}
+                 "jpeg": "image/jpeg", "avif": "image/avif", "gif": "image/gif"}
 
 
 def _row(kind: str, owner: Column, source: Column, target: Column, preference: Column) -> Column:
@@ -25,9 +25,14 @@ def _row(kind: str, owner: Column, source: Column, target: Column, preference: C
 
 
 def asset_manifest(sets: DataFrame, cards: DataFrame, sealed: DataFrame, base: str = "assets",
-                   image_host: str = DEFAULT_IMAGE_HOST) -> DataFrame:
+                   image_host: str = DEFAULT_IMAGE_HOST, sprite_ids: DataFrame | None = None,
+                   sprite_host: str | None = None) -> DataFrame:
     """``(source_url, target_key)`` rows: symbol and logo per set, two images per card and a
-    png and a jpg candidate per sealed product with a vendor id (preference 1 and 2)."""
+    png and a jpg candidate per sealed product with a vendor id (preference 1 and 2).
+
+    With ``sprite_ids`` (a frame with an ``id`` column, such as ``spark.range(883, 921)``),
+    each id adds ``<sprite_host>/<id>.gif`` stored as ``<base>/sprites/<id>.gif``.
+    """
     one = F.lit(1)
     set_dir = F.concat(F.lit(f"{base}/sets/"), F.col("setid"))
     set_rows = sets.select(F.inline(F.array(
@@ -45,7 +50,16 @@ def asset_manifest(sets: DataFrame, cards: DataFrame, sealed: DataFrame, base: s
              F.concat(F.lit(f"{image_host}/"), F.col("tcgp_id").cast("string"), F.lit(f".{fmt}")),
              target, F.lit(pref))
         for fmt, pref in SEALED_FORMATS])))
-    return set_rows.unionByName(card_rows).unionByName(sealed_rows)
+    manifest = set_rows.unionByName(card_rows).unionByName(sealed_rows)
+    if sprite_ids is not None:
+        if not sprite_host:
+            raise ValueError("sprite_host is needed with sprite_ids")
+        sid = F.col("id").cast("string")
+        sprite_rows = sprite_ids.select(F.inline(F.array(_row(
+            "sprite", sid, F.concat(F.lit(sprite_host.rstrip("/") + "/"), sid, F.lit(".gif")),
+            F.concat(F.lit(f"{base}/sprites/"), sid, F.lit(".gif")), one))))
+        manifest = manifest.unionByName(sprite_rows)
+    return manifest
 
 
 def content_type(key: Column) -> Column:

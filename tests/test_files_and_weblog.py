@@ -119,3 +119,21 @@ def test_publish_only_complete_audits(spark):
     done = spark.createDataFrame([("s1", "complete")], "setid string, status string")
     assert audit.publish_if_complete(spark, new, done, os.path.join(_folder(), "b"), "live_changes")
     assert spark.table("live_changes").collect()[0].v == "new"
+
+
+def test_asset_manifest_adds_sprites_on_request(spark, sf0001):
+    from pricebook.sources.tables import read_table
+    args = [read_table(spark, sf0001, t) for t in ("card_sets", "cards", "sealed_products")]
+    plain = assets.asset_manifest(*args)
+    with_sprites = assets.asset_manifest(*args, sprite_ids=spark.range(883, 886),
+                                         sprite_host="https://sprites.example.test/showdown")
+    extra = with_sprites.where(F.col("kind") == "sprite").orderBy("owner").collect()
+    assert with_sprites.count() == plain.count() + 3
+    assert [(r.owner, r.source_url, r.target_key, r.preference) for r in extra][0] == (
+        "883", "https://sprites.example.test/showdown/883.gif", "assets/sprites/883.gif", 1)
+    fetched = spark.createDataFrame([(r.source_url, bytearray(b"gif")) for r in extra[:2]],
+                                    "source_url string, content binary")
+    stored = assets.mirror_assets(with_sprites.where(F.col("kind") == "sprite"), fetched)
+    got = {r.owner: (r.status, r.content_type) for r in stored.collect()}
+    assert got == {"883": ("stored", "image/gif"), "884": ("stored", "image/gif"),
+                   "885": ("missing", "image/gif")}
