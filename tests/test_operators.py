@@ -106,3 +106,19 @@ def test_mark_new_flags_stored_keys_with_nulls_equal(spark):
     batch = spark.createDataFrame([("a", d1, 9), (None, d1, 9), ("a", d2, 4)], KV)
     got = _rows(mark_new(stored, batch, ["k", "d"], range_column="d"))
     assert got == [("a", d1, 9, False), ("a", d2, 4, True), (None, d1, 9, False)]
+
+
+def test_rank_in_groups_equals_a_sorted_count_per_group(spark):
+    from pricebook.operators.ranking import rank_in_groups
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        g = None if i % 50 == 0 else ("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 9)}")
+        rows.append((g, rng.randint(0, 40), i))
+    df = spark.createDataFrame(rows, "g string, t int, id int").repartition(5)
+    ranked = {r.id: r.rank for r in rank_in_groups(df, ["g"], [F.col("t"), F.col("id")]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        want.update({r[2]: i + 1 for i, r in enumerate(members)})
+    assert ranked == want
