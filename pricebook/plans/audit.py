@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.order import time_then_price
 from pricebook.operators.counted import expand_counts
-from pricebook.operators.lookups import known_items
 from pricebook.plans import changes
 from pricebook.sources.tables import read_table
 
