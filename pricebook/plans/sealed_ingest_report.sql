@@ -1,5 +1,6 @@
 -- Per set and day with a response: sealed quotes processed, products accepted and inserted,
 -- unknown and NULL-priced product ids, failed responses and the set's priced-product count.
+-- Inserted items are those new to the history as it stood before the day: rows loaded earlier.
 WITH quotes AS (
   SELECT q.setid, q.fetched_at, CAST(u.pos - 1 AS INTEGER) AS pos,
          q.results[u.pos].productId AS productId, q.results[u.pos].marketPrice AS marketPrice,
@@ -31,7 +32,8 @@ quote_stats AS (
 winner_stats AS (
   SELECT setid, day, count(*) AS accepted,
          count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM sealed_history h
-           WHERE h.sealedid = w.sealedid AND h.updatedsource = w.day)) AS inserted
+           WHERE h.sealedid = w.sealedid AND h.updatedsource = w.day
+             AND CAST(timezone('UTC', h.updated) AS DATE) < h.updatedsource)) AS inserted
   FROM winners w GROUP BY ALL),
 product_stats AS (
   SELECT setid, count(*) AS total_products FROM sealed_products
