@@ -240,23 +240,30 @@ def graded_lookups(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS,
     anchors = skew.repeat_per_split(anchors, hot, keys, "_rows", rows_per_split).drop("_rows")
     paired = skew.spread_rows(priced, hot, keys, F.col("id")).join(
         anchors, [*keys, skew.SPLIT], "left").drop(skew.SPLIT)
-    order = time_then_id(F.col("sold_date"), F.col("id"))
-    cur_ts = F.col("_cur_ts")
+    # The sort key and every condition are computed once per row, then shared by the aggregates.
     micros = F.unix_micros(F.col("sold_date"))
-    before = F.when(F.col("sold_date") < cur_ts, order)
+    flagged = paired.select(
+        *keys, "id", "price", "sold_date",
+        time_then_id(F.col("sold_date"), F.col("id")).alias("_order"),
+        (F.col("sold_date") < F.col("_cur_ts")).alias("_before"),
+        *[F.col(f"target_{label}") for label, _, _ in HORIZONS],
+        *[(micros <= F.col(f"target_{label}")).alias(f"_upto_{label}")
+          for label, _, _ in HORIZONS])
+    order = F.col("_order")
+    before = F.when(F.col("_before"), order)
     aggs = [F.max_by("id", order).alias("id"), F.max_by("price", order).alias("price"),
             F.max("sold_date").alias("sold_date"),
             F.max_by("id", before).alias("prev_id"),
             F.max_by("price", before).alias("prev_price"),
-            F.max(F.when(F.col("sold_date") < cur_ts, F.col("sold_date"))).alias("prev_sold_date")]
+            F.max(F.when(F.col("_before"), F.col("sold_date"))).alias("prev_sold_date")]
     for label, _, _ in HORIZONS:
-        target = F.col(f"target_{label}")
-        upto = F.when(micros <= target, order)
-        aggs += [F.max(target).alias(f"target_{label}"),
+        upto_flag = F.col(f"_upto_{label}")
+        upto = F.when(upto_flag, order)
+        aggs += [F.max(f"target_{label}").alias(f"target_{label}"),
                  F.max_by("id", upto).alias(f"id_{label}"),
                  F.max_by("price", upto).alias(f"price_{label}"),
-                 F.max(F.when(micros <= target, F.col("sold_date"))).alias(f"sold_date_{label}")]
-    return paired.groupBy(*keys).agg(*aggs)
+                 F.max(F.when(upto_flag, F.col("sold_date"))).alias(f"sold_date_{label}")]
+    return flagged.groupBy(*keys).agg(*aggs)
 
 
 def graded_current_prices(sales: DataFrame, cards: DataFrame, sets: DataFrame) -> DataFrame:
