@@ -32,8 +32,9 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
 
     ``counts`` holds one row per key with its row count. At most ``max_hot`` keys come out, so
     the result is safe to broadcast. This bounds only which keys are split; every row is still
-    processed. A key left unsplit holds no more rows than the smallest key taken, and
-    ``max_hot`` keys of that size fit in the data, so it holds at most 1/``max_hot`` of the rows.
+    processed. A key left unsplit holds at most ``rows_per_split`` rows or, when more than
+    ``max_hot`` keys exceed that, no more rows than the smallest key taken; ``max_hot`` keys of
+    that size fit in the data, so it then holds at most 1/``max_hot`` of the rows.
     ``tie_break`` orders keys of equal size, after which the keys themselves decide.
     """
     n = F.col(count_col)
