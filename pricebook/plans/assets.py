@@ -38,12 +38,7 @@ def asset_manifest(sets: DataFrame, cards: DataFrame, sealed: DataFrame, base: s
     set_rows = sets.select(F.inline(F.array(
         _row("set", F.col("setid"), F.col("imgsymbol"), F.concat(set_dir, F.lit("/symbol.png")), one),
         _row("set", F.col("setid"), F.col("imglogo"), F.concat(set_dir, F.lit("/logo.png")), one))))
-    card_dir = F.concat(F.lit(f"{base}/cards/"), F.col("setid"), F.lit("/"), F.col("number"))
-    card_rows = cards.where(F.col("images.small").isNotNull() & F.col("images.large").isNotNull()) \
-        .select(F.inline(F.array(
-            _row("card", F.col("cardid"), F.col("images.small"), F.concat(card_dir, F.lit(".webp")), one),
-            _row("card", F.col("cardid"), F.col("images.large"),
-                 F.concat(card_dir, F.lit("_hires.webp")), one))))
+    card_rows = card_assets(cards, base)
     target = F.concat(F.lit(f"{base}/sealed/"), F.col("sealedid"), F.lit(".webp"))
     sealed_rows = sealed.where(F.col("tcgp_id").isNotNull()).select(F.inline(F.array(*[
         _row("sealed", F.col("sealedid"),
@@ -62,6 +57,18 @@ def asset_manifest(sets: DataFrame, cards: DataFrame, sealed: DataFrame, base: s
     return manifest
 
 
+def card_assets(cards: DataFrame, base: str = "assets") -> DataFrame:
+    """Two rows per card with both image links: the small image as
+    ``<base>/cards/<setid>/<number>.webp`` and the large one as ``..._hires.webp``."""
+    one = F.lit(1)
+    card_dir = F.concat(F.lit(f"{base}/cards/"), F.col("setid"), F.lit("/"), F.col("number"))
+    return cards.where(F.col("images.small").isNotNull() & F.col("images.large").isNotNull()) \
+        .select(F.inline(F.array(
+            _row("card", F.col("cardid"), F.col("images.small"), F.concat(card_dir, F.lit(".webp")), one),
+            _row("card", F.col("cardid"), F.col("images.large"),
+                 F.concat(card_dir, F.lit("_hires.webp")), one))))
+
+
 def content_type(key: Column) -> Column:
     ext = F.lower(F.regexp_extract(key, r"\.([A-Za-z0-9]+)$", 1))
     pairs = []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pricebook.functions.text import set_of_card
 from pricebook.operators.merge import upsert, upsert_columns, write_new_version
+from pricebook.plans.assets import card_assets
 from pricebook.plans.catalog import enrich_cards_with_set, project_sets
 from pricebook.sources import files
 
@@ -53,8 +54,10 @@ def load_sets_from_pages(spark: SparkSession, pages_path: str, stored: DataFrame
 
 
 def load_cards_from_json_files(spark: SparkSession, path: str, stored: DataFrame,
-                               sets: DataFrame, out_path: str) -> DataFrame:
-    """Load per-set JSON arrays of card documents: embed each card's set and upsert by cardid.
+                               sets: DataFrame, out_path: str,
+                               asset_base: str = "assets") -> tuple[DataFrame, DataFrame]:
+    """Load per-set JSON arrays of card documents: embed each card's set, upsert by cardid and
+    list the loaded cards' image assets. Returns (card table, asset rows).
 
     A file's set is the one named by its first card's id (text before the first ``-``); sets
     missing from ``sets`` get the stand-in description of ``enrich_cards_with_set``.
@@ -63,6 +66,7 @@ def load_cards_from_json_files(spark: SparkSession, path: str, stored: DataFrame
     first_card = docs.groupBy("source_file").agg(F.min("id").alias("_first"))
     with_set = docs.join(first_card, "source_file") \
         .withColumn("setid", set_of_card(F.col("_first")))
+    assets = card_assets(with_set.withColumnRenamed("id", "cardid"), asset_base)
     loaded = project_cards(with_set)
     described = enrich_cards_with_set(loaded.select("cardid"), sets)
     embedded = loaded.join(described, "cardid").select(
@@ -81,7 +85,7 @@ def load_cards_from_json_files(spark: SparkSession, path: str, stored: DataFrame
                  F.col("set_printedtotal").alias("printedTotal"),
                  F.col("set_total").alias("total"),
                  F.col("set_releaseddate").alias("releaseDate")).alias("set"))
-    return write_new_version(spark, upsert(base, embedded, ["cardid"]), out_path)
+    return write_new_version(spark, upsert(base, embedded, ["cardid"]), out_path), assets
 
 
 def split_entry_rows(sheet: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
