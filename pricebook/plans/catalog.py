@@ -138,6 +138,13 @@ def search_tokens(cards: DataFrame) -> DataFrame:
                         F.array(F.col("name"), F.col("number")).alias("vector_short"))
 
 
+def refresh_search_tokens(stored: DataFrame, cards: DataFrame) -> DataFrame:
+    """The token table after loading ``cards``: each loaded card's row replaces its stored one;
+    cards not loaded keep theirs."""
+    return upsert(stored.select("cardid", "vector", "vector_short"), search_tokens(cards),
+                  ["cardid"])
+
+
 def tfidf_terms(tokens: DataFrame, documents: int | None = None) -> DataFrame:
     """Per card and distinct term: ``tf * ln((N + 1) / (df + 1))`` over the long arrays."""
     if documents is None:

@@ -124,6 +124,11 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
             if wh.exists("variant_prices") else prices.limit(0)
         n = wh.append("variant_prices", new_rows(stored, prices,
                                                  ["cardid", "variant", "updatedsource"]))
+        variants = catalog.card_variant_list(cards)
+        stored_variants = wh.spark.read.parquet(wh.path("card_variants")) \
+            if wh.exists("card_variants") else variants.limit(0)
+        n += wh.append("card_variants", new_rows(stored_variants, variants,
+                                                 ["cardid", "variant"]))
         raw = catalog.raw_price_snapshot(cards)
         stored_raw = wh.spark.read.parquet(wh.path("raw_prices")) \
             if wh.exists("raw_prices") else raw.limit(0)
@@ -177,7 +182,7 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
     step("rates", "fx_rates", rates)
     step("card_quotes", "price_history", card_quotes)
     step("sealed_quotes", "sealed_history", sealed_quotes)
-    step("catalogue_prices", "variant_prices, raw_prices", catalogue_prices)
+    step("catalogue_prices", "variant_prices, card_variants, raw_prices", catalogue_prices)
     step("card_changes", "card_changes", change_table(
         "card_changes", lambda: changes.card_price_changes(wh.history("price_history"), cards,
                                                            sets), card_check))

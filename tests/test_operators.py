@@ -122,3 +122,16 @@ def test_rank_in_groups_equals_a_sorted_count_per_group(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
         want.update({r[2]: i + 1 for i, r in enumerate(members)})
     assert ranked == want
+
+
+def test_search_token_refresh_replaces_loaded_cards_only(spark, sf0001):
+    from pricebook.plans import catalog
+    from pricebook.sources.tables import read_table
+    cards = read_table(spark, sf0001, "cards")
+    stored = catalog.search_tokens(cards)
+    some = cards.orderBy("cardid").limit(3).withColumn("name", F.lit("Renamed"))
+    table = catalog.refresh_search_tokens(stored, some)
+    assert table.count() == stored.count()
+    renamed = {r.cardid for r in table.where(F.col("vector")[0] == "Renamed").collect()}
+    assert renamed == {r.cardid for r in some.collect()}
+    assert _rows(catalog.refresh_search_tokens(table, some)) == _rows(table)
