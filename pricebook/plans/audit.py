@@ -97,6 +97,14 @@ def price_history_validation(history: DataFrame) -> DataFrame:
                          ["cardid", "variant", "updatedsource"])
 
 
+def write_validated_history(validated: DataFrame, folder: str) -> tuple[str, str]:
+    """Write usable rows (without a reason) and quarantined rows (with it) in one pass, under
+    ``folder/usable=true`` and ``folder/usable=false``; returns the two paths."""
+    validated.withColumn("usable", F.col("reason").isNull()) \
+        .write.mode("errorifexists").partitionBy("usable").parquet(folder)
+    return f"{folder}/usable=true", f"{folder}/usable=false"
+
+
 def change_table_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return change_table_audit(read_table(spark, root, "price_history"),
                               read_table(spark, root, "cards"),

@@ -1,5 +1,5 @@
-"""The nightly refresh: rates, card and sealed quotes, catalogue prices, the three change tables
-and the portfolio snapshot, in that order.
+"""The nightly refresh: rates, card quotes with their report, set totals, sealed quotes,
+catalogue prices, the three change tables and the portfolio snapshot, in that order.
 
 Inputs are read from an input root that is never written. Everything the run produces goes to
 a warehouse folder: appended history rows under ``<table>_appended/``, published change tables
@@ -62,6 +62,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
+    def table_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The stored table ``name``, or an empty frame shaped like ``like`` before its first
+        append."""
+        if self.exists(name):
+            return self.spark.read.schema(like.schema).parquet(self.path(name))
+        return like.limit(0)
+
     def last_published(self, name: str) -> DataFrame | None:
         if not self.exists(name):
             return None
@@ -105,13 +112,26 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
         table = wh.publish("fx_rates", fx.load_fx_rates(stored, rate_responses), run)
         return table.count(), "complete", ""
 
+    price_map = read_table(spark, inputs, "price_map")
+
     def card_quotes():
-        new = ingest.ingest_card_quotes(responses, read_table(spark, inputs, "price_map"), cards,
-                                        wh.history("price_history"))
+        history = wh.history("price_history")
+        # The report reads the history before this run's rows are appended.
+        report = ingest.card_ingest_report(responses, price_map, cards, history)
+        wh.append("card_ingest_reports", new_rows(wh.table_or_empty("card_ingest_reports", report),
+                                                  report, ["setid", "day"]))
+        new = ingest.ingest_card_quotes(responses, price_map, cards, history)
         n = wh.append("price_history_appended", _history_rows(
             new, run_ts, ["cardid", "variant", "price", "updatedsource", "updated", "source"]))
         return n, "complete", ""
 
+    def set_totals():
+        totals = ingest.set_price_totals(wh.history("price_history"), cards, price_map) \
+            .withColumn("source", F.lit("tcgplayer"))
+        n = wh.append("set_price_totals", new_rows(wh.table_or_empty("set_price_totals", totals),
+                                                   totals, ["setid", "source", "load_day"]))
+        return n, "complete", ""
+
     def sealed_quotes():
         new = ingest.ingest_sealed_quotes(responses, sealed, wh.history("sealed_history"))
         n = wh.append("sealed_history_appended", _history_rows(
@@ -180,7 +200,8 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
         return n, "complete", ""
 
     step("rates", "fx_rates", rates)
-    step("card_quotes", "price_history", card_quotes)
+    step("card_quotes", "price_history, card_ingest_reports", card_quotes)
+    step("set_totals", "set_price_totals", set_totals)
     step("sealed_quotes", "sealed_history", sealed_quotes)
     step("catalogue_prices", "variant_prices, card_variants, raw_prices", catalogue_prices)
     step("card_changes", "card_changes", change_table(

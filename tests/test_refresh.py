@@ -15,8 +15,21 @@ def test_second_refresh_appends_nothing(spark, sf0001):
     assert first["rates"].status == "skipped"
     assert all(r.status == "complete" for s, r in first.items() if s != "rates"), first
     assert first["card_quotes"].rows > 0 and first["portfolio"].rows > 0
+    assert first["set_totals"].rows > 0
     second = {r.step: r for r in refresh.nightly_refresh(spark, sf0001, folder, run_ts, quotes).collect()}
-    for step in ("card_quotes", "sealed_quotes", "catalogue_prices", "portfolio"):
+    for step in ("card_quotes", "set_totals", "sealed_quotes", "catalogue_prices", "portfolio"):
         assert second[step].status == "complete" and second[step].rows == 0, second[step]
     for step in ("card_changes", "graded_changes", "sealed_changes"):
         assert second[step].rows == first[step].rows
+
+
+def test_validated_history_is_written_in_two_parts(spark, sf0001):
+    from pricebook.plans import audit
+    validated = audit.price_history_validation(read_table(spark, sf0001, "price_history"))
+    folder = tempfile.mkdtemp(prefix="pricebook-validated-") + "/history"
+    usable, quarantined = audit.write_validated_history(validated, folder)
+    good, bad = spark.read.parquet(usable), spark.read.parquet(quarantined)
+    assert good.count() == validated.where("reason IS NULL").count()
+    assert bad.count() == validated.where("reason IS NOT NULL").count()
+    assert good.where("reason IS NOT NULL").count() == 0
+    assert good.groupBy("cardid", "variant", "updatedsource").count().where("count > 1").count() == 0
