@@ -24,6 +24,9 @@ _SPLITS = "_splits"
 MIN_ROWS_PER_SPLIT = 1_000_000
 MAX_HOT_KEYS = 10_000
 
+# Splits for rows whose key has a NULL part and so matches nothing in an equi-join.
+NULL_KEY_SPREAD = 64
+
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], count_col: str,
              rows_per_split: int = MIN_ROWS_PER_SPLIT, max_hot: int = MAX_HOT_KEYS,

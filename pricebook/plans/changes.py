@@ -238,8 +238,12 @@ def graded_lookups(sales: DataFrame, keys: Sequence[str] = GRADED_KEYS,
         *[micros_back(F.col("_cur_ts"), d, m).alias(f"target_{label}")
           for label, d, m in HORIZONS])
     anchors = skew.repeat_per_split(anchors, hot, keys, "_rows", rows_per_split).drop("_rows")
-    paired = skew.spread_rows(priced, hot, keys, F.col("id")).join(
-        anchors, [*keys, skew.SPLIT], "left").drop(skew.SPLIT)
+    # Sales of keys with a NULL part match no anchor; spreading them by id keeps a large such
+    # group (a card's sales without a grade, say) from landing in one join task.
+    spread = skew.spread_rows(priced, hot, keys, F.col("id")).withColumn(
+        skew.SPLIT, F.when(complete, F.col(skew.SPLIT))
+        .otherwise(F.pmod(F.xxhash64("id"), F.lit(skew.NULL_KEY_SPREAD)).cast("int")))
+    paired = spread.join(anchors, [*keys, skew.SPLIT], "left").drop(skew.SPLIT)
     # The sort key and every condition are computed once per row, then shared by the aggregates.
     micros = F.unix_micros(F.col("sold_date"))
     flagged = paired.select(
