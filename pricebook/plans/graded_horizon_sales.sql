@@ -1,5 +1,6 @@
 -- Per graded key and horizon, the newest priced sale at or before the current sale's time
--- minus the horizon (calendar months clamped to month end, time of day kept).
+-- minus the horizon (calendar months clamped to month end, time of day kept), on the UTC
+-- calendar whatever the session time zone.
 WITH priced AS (SELECT * FROM graded_sales WHERE price IS NOT NULL),
 cur AS (
   SELECT cardid, variant, grade, sold_date FROM (
@@ -11,7 +12,7 @@ horizons AS (
   AS t(label, days, months)),
 targets AS (
   SELECT c.cardid, c.variant, c.grade, h.label AS horizon,
-         c.sold_date - to_months(h.months) - to_days(h.days) AS target
+         timezone('UTC', timezone('UTC', c.sold_date) - to_months(h.months) - to_days(h.days)) AS target
   FROM cur c CROSS JOIN horizons h),
 answers AS (
   SELECT t.cardid, t.variant, t.grade, t.horizon, p.id, p.price, p.sold_date,

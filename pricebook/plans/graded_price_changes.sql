@@ -28,7 +28,7 @@ answers AS (
                               ORDER BY p.sold_date DESC, p.id DESC) AS rn
     FROM cur c CROSS JOIN horizons h JOIN priced p
       ON p.cardid = c.cardid AND p.variant = c.variant AND p.grade = c.grade
-     AND p.sold_date <= c.sold_date - to_months(h.months) - to_days(h.days))
+     AND p.sold_date <= timezone('UTC', timezone('UTC', c.sold_date) - to_months(h.months) - to_days(h.days)))
   WHERE rn = 1),
 wide AS (
   SELECT cardid, variant, grade,
@@ -41,7 +41,8 @@ wide AS (
 SELECT c.cardid, c.variant, c.grade,
        c.price AS current_price, p.price AS previous_price,
        CASE WHEN p.price > 0 THEN CAST(c.price - p.price AS DOUBLE) / CAST(p.price AS DOUBLE) * 100 END AS percentage_change,
-       CAST(c.sold_date AS DATE) AS latest_update_date, CAST(p.sold_date AS DATE) AS previous_update_date,
+       CAST(timezone('UTC', c.sold_date) AS DATE) AS latest_update_date,
+       CAST(timezone('UTC', p.sold_date) AS DATE) AS previous_update_date,
        w.p1w AS previous_price_1w, CAST(c.price - w.p1w AS DECIMAL(18,2)) AS price_change_1w,
        CASE WHEN w.p1w > 0 THEN CAST(c.price - w.p1w AS DOUBLE) / CAST(w.p1w AS DOUBLE) * 100 END AS percentage_change_1w,
        w.p1m AS previous_price_1m, CAST(c.price - w.p1m AS DECIMAL(18,2)) AS price_change_1m,
