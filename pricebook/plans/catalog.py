@@ -211,15 +211,16 @@ def absent_mappings(mappings: DataFrame, price_map: DataFrame) -> DataFrame:
 
 def project_sets(docs: DataFrame, image_base: str) -> DataFrame:
     """Set documents to set rows; the symbol and logo links are ``<image_base>/<id>/symbol.png``
-    and ``.../logo.png``, and the document's own image links are left to the asset jobs."""
+    and ``.../logo.png``, and the document's own image links are left to the asset jobs. The
+    update time is UTC text, read as such whatever the session time zone."""
     folder = F.concat(F.lit(image_base.rstrip("/") + "/"), F.col("id"))
     return docs.select(
         F.col("id").alias("setid"), "name", "series",
         F.col("printedTotal").alias("printedtotal"), "total", "legalities",
         F.col("ptcgoCode").alias("ptcgocode"),
         parse_slash_date(F.col("releaseDate")).alias("releaseddate"),
-        F.to_timestamp(F.try_to_timestamp(F.col("updatedAt"), F.lit("yyyy/MM/dd HH:mm:ss")))
-        .alias("updatedat"),
+        F.try_to_timestamp(F.concat(F.col("updatedAt"), F.lit(" +00:00")),
+                           F.lit("yyyy/MM/dd HH:mm:ss XXX")).alias("updatedat"),
         F.concat(folder, F.lit("/symbol.png")).alias("imgsymbol"),
         F.concat(folder, F.lit("/logo.png")).alias("imglogo"))
 
