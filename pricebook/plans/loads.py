@@ -59,11 +59,12 @@ def load_cards_from_json_files(spark: SparkSession, path: str, stored: DataFrame
     """Load per-set JSON arrays of card documents: embed each card's set, upsert by cardid and
     list the loaded cards' image assets. Returns (card table, asset rows).
 
-    A file's set is the one named by its first card's id (text before the first ``-``); sets
-    missing from ``sets`` get the stand-in description of ``enrich_cards_with_set``.
+    A file's set is the one named by the id of the first card in its array (text before the
+    first ``-``); sets missing from ``sets`` get the stand-in description of
+    ``enrich_cards_with_set``.
     """
     docs = files.read_json_array(spark, path)
-    first_card = docs.groupBy("source_file").agg(F.min("id").alias("_first"))
+    first_card = docs.groupBy("source_file").agg(F.min_by("id", "pos").alias("_first"))
     with_set = docs.join(first_card, "source_file") \
         .withColumn("setid", set_of_card(F.col("_first")))
     assets = card_assets(with_set.withColumnRenamed("id", "cardid"), asset_base)

@@ -137,3 +137,24 @@ def test_asset_manifest_adds_sprites_on_request(spark, sf0001):
     got = {r.owner: (r.status, r.content_type) for r in stored.collect()}
     assert got == {"883": ("stored", "image/gif"), "884": ("stored", "image/gif"),
                    "885": ("missing", "image/gif")}
+
+
+def test_json_array_set_comes_from_the_first_card_in_the_file(spark):
+    # Made-up card files: the first card names the set, even when a later id sorts first.
+    folder = _folder()
+    with open(os.path.join(folder, "one.json"), "w") as fh:
+        json.dump([{"id": "zz2-5", "name": "E", "number": "5"},
+                   {"id": "aa1-1", "name": "A", "number": "1"}], fh, indent=1)
+    with open(os.path.join(folder, "broken.json"), "w") as fh:
+        fh.write('[{"id": "zz3-1", ')
+    docs = files.read_json_array(spark, folder)
+    assert sorted((r.id, r.pos) for r in docs.collect()) == [("aa1-1", 1), ("zz2-5", 0)]
+    stored = spark.createDataFrame([], ", ".join(
+        f"{c} {'array<string>' if c == 'subtypes' else 'string'}" for c in loads.CARD_ROW_COLUMNS))
+    sets = spark.createDataFrame([], "setid string, name string, series string, printedtotal int, "
+                                     "total int, releaseddate date")
+    table, assets_listed = loads.load_cards_from_json_files(spark, folder, stored, sets,
+                                                            os.path.join(_folder(), "cards"))
+    assert {r.cardid: r.setid for r in table.collect()} == {"zz2-5": "zz2", "aa1-1": "zz2"}
+    assert {r["set"]["series"] for r in table.collect()} == {"Unknown"}
+    assert assets_listed.count() == 0
