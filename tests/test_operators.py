@@ -135,3 +135,16 @@ def test_search_token_refresh_replaces_loaded_cards_only(spark, sf0001):
     renamed = {r.cardid for r in table.where(F.col("vector")[0] == "Renamed").collect()}
     assert renamed == {r.cardid for r in some.collect()}
     assert _rows(catalog.refresh_search_tokens(table, some)) == _rows(table)
+
+
+def test_scan_table_selects_columns_and_rows_at_the_scan(spark, sf001):
+    import datetime as dt
+    from pricebook.sources.tables import read_table, scan_table
+    day = dt.date(2025, 2, 15)
+    df = scan_table(spark, sf001, "price_history", ["cardid", "price"],
+                    F.col("updatedsource") == F.lit(day))
+    assert df.columns == ["cardid", "price"]
+    whole = read_table(spark, sf001, "price_history")
+    assert df.count() == whole.where(F.col("updatedsource") == F.lit(day)).count() > 0
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(updatedsource), EqualTo(updatedsource" in plan
