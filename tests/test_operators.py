@@ -148,3 +148,11 @@ def test_scan_table_selects_columns_and_rows_at_the_scan(spark, sf001):
     assert df.count() == whole.where(F.col("updatedsource") == F.lit(day)).count() > 0
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(updatedsource), EqualTo(updatedsource" in plan
+
+
+def test_catalogue_page_plan_for_chosen_sets(spark, sf001):
+    from pricebook.plans import catalog
+    every = catalog.catalogue_page_plan_job(spark, sf001)
+    chosen = catalog.catalogue_page_plan_job(spark, sf001, only_sets=["cc5", "ks1"])
+    assert _rows(chosen) == _rows(every.where(F.col("setid").isin("cc5", "ks1")))
+    assert chosen.count() > 0
