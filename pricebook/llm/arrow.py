@@ -7,10 +7,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 # Texts are handled in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
@@ -28,6 +27,27 @@ def slices(batches: Iterable[pa.RecordBatch], text_col: str = "text") -> Iterato
             start = stop
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows in tables that hold only whole groups of the integer column ``key``, by which the
+    rows are sorted. A table is about as large as a batch or as its largest group."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        if waiting and waiting[-1].column(key)[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        others = np.flatnonzero(keys != keys[-1])
+        cut = int(others[-1]) + 1 if len(others) else 0
+        if cut:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def list_array(parts: Sequence[bytes], kind: pa.DataType, width: int) -> pa.Array:
     """A list column from one run of little-endian values per row."""
     ends = np.cumsum([0] + [len(p) // width for p in parts], dtype=np.int32)
@@ -35,16 +55,6 @@ def list_array(parts: Sequence[bytes], kind: pa.DataType, width: int) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(ends), values)
 
 
-def map_slices(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-               text_col: str = "text") -> DataFrame:
-    """``step`` applied to every slice of ``df``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text_col):
-            yield step(part)
-
-    return df.mapInArrow(run, schema)
-
-
 class Remembered:
     """A bounded memory from short strings to their encoded ids, filled in bulk.
 
@@ -53,7 +63,7 @@ class Remembered:
     go, and a worker's use is bounded whatever passes through it.
     """
 
-    def __init__(self, encode: Callable[[list], Sequence[bytes]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list], Sequence[bytes]], most: int = 250_000):
         self.encode = encode
         self.most = most
         self.known: dict = {}

@@ -1,7 +1,7 @@
 """Token ids in flat binary files that a training loader can memory-map.
 
 Each range of documents becomes one set of files: ``.ids`` holds all ids as little-endian unsigned
-32-bit integers, ``.offsets`` the 64-bit position where each document starts, plus the end, and
+integers (16 bits wide if the vocabulary allows it, else 32), ``.offsets`` the 64-bit position where each document starts, plus the end, and
 ``.docs`` the 64-bit document ids. A manifest has one row per set with ``base``, the number of ids in
 all sets before it, so ``base + offset`` is a document's place in the whole corpus.
 """
@@ -52,6 +52,7 @@ class WordEncoder:
         vocabulary = self.library.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.width = "<u2" if len(self.ends) <= 1 << 16 else "<u4"
         self.special = [t["content"] for t in rules.get("added_tokens", [])]
         self.ignores_case = '"Lowercase"' in json.dumps(rules["normalizer"])
 
@@ -66,7 +67,7 @@ class WordEncoder:
         return data.split()
 
     def encode(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word as a run of 32-bit integers.
+        """The ids of each word as a run of integers of the vocabulary's width.
 
         Words of letters only, also with a full stop or comma behind them, go to the library many
         at a time and are told apart by their word ends. All others go one by one.
@@ -77,14 +78,14 @@ class WordEncoder:
         known: dict[str, bytes] = {}
         for start in range(0, len(plain), WORDS_PER_CALL):
             part = plain[start:start + WORDS_PER_CALL]
-            ids = np.array(self._ids(" ".join(part)), "<u4")
+            ids = np.array(self._ids(" ".join(part)), self.width)
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) == len(part):
-                run, ends = ids.tobytes(), (4 * cuts).tolist()
+                run, ends = ids.tobytes(), (ids.itemsize * cuts).tolist()
                 known.update(zip(part, (run[a:b] for a, b in zip([0, *ends], ends))))
-        tails = {tail: np.array(self._ids(tail), "<u4").tobytes() for tail in ".,"} | {"": b""}
-        return [known[stem] + tails[text[len(stem):]] if stem in known else np.array(self._ids(text), "<u4").tobytes()
-                for text, stem in zip(texts, stems)]
+        tails = {tail: np.array(self._ids(tail), self.width).tobytes() for tail in ".,"} | {"": b""}
+        return [known[stem] + tails[text[len(stem):]] if stem in known
+                else np.array(self._ids(text), self.width).tobytes() for text, stem in zip(texts, stems)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -98,8 +99,8 @@ def write_token_files(docs: DataFrame, definition: bytes, folder: str, end_id: i
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text with an end id and write the files under ``folder``; the manifest.
 
-    Manifest columns: ``file`` (path without suffix), ``first_doc``, ``docs``, ``tokens`` and
-    ``base``. Documents are in ascending order of their ids within and across files. Every attempt of
+    Manifest columns: ``file`` (path without suffix), ``first_doc``, ``docs``, ``tokens``,
+    ``width`` (numpy's name of the integer type) and ``base``. Documents are in ascending order of their ids within and across files. Every attempt of
     a task writes files of its own, and the manifest names those of the attempts that counted, so
     a lost executor or a repeated task does no harm.
 
@@ -108,11 +109,11 @@ def write_token_files(docs: DataFrame, definition: bytes, folder: str, end_id: i
     """
     store, root = open_store(folder)
     store.create_dir(root, recursive=True)
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, memory = word_memory(definition)
+        end = np.array([end_id], encoder.width).tobytes()
         files, path = open_store(folder)
         name, starts, ids = uuid.uuid4().hex, [0], []
         out = None
@@ -121,7 +122,7 @@ def write_token_files(docs: DataFrame, definition: bytes, folder: str, end_id: i
             runs = memory.lookup([encoder.words_of(t or "") for t in part.column("text").to_pylist()])
             for tokens in runs:
                 out.write(tokens + end)
-                starts.append(starts[-1] + len(tokens) // 4 + 1)
+                starts.append(starts[-1] + len(tokens) // len(end) + 1)
             ids.append(part.column("id").to_numpy())
         if out:
             out.close()
@@ -129,11 +130,11 @@ def write_token_files(docs: DataFrame, definition: bytes, folder: str, end_id: i
                 with files.open_output_stream(f"{path}/{name}.{suffix}") as side:
                     side.write(values.tobytes())
             yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "first_doc": [int(ids[0][0])],
-                                              "docs": [len(starts) - 1], "tokens": [starts[-1]]})
+                                              "docs": [len(starts) - 1], "tokens": [starts[-1]], "width": [encoder.width]})
 
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), whole_text(text_col).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
-    files = written(ordered.mapInArrow(run, "file string, first_doc long, docs long, tokens long"), "token-files")
+    files = written(ordered.mapInArrow(run, "file string, first_doc long, docs long, tokens long, width string"), "token-files")
     # One row per file.
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
@@ -142,36 +143,37 @@ def write_token_files(docs: DataFrame, definition: bytes, folder: str, end_id: i
 class TokenFile:
     """One set of files, memory-mapped where they are local and read by range elsewhere."""
 
-    def __init__(self, file: str):
+    def __init__(self, file: str, width: str):
+        self.width = np.dtype(width)
         store, path = open_store(file)
         self.offsets = np.frombuffer(store.open_input_file(f"{path}.offsets").read(), "<i8")
         self.docs = np.frombuffer(store.open_input_file(f"{path}.docs").read(), "<i8")
         self.local = isinstance(store, fs.LocalFileSystem)
-        self.ids = np.memmap(f"{path}.ids", "<u4", "r") if self.local else store.open_input_file(f"{path}.ids")
+        self.ids = np.memmap(f"{path}.ids", self.width, "r") if self.local else store.open_input_file(f"{path}.ids")
 
     def tokens(self, at: int) -> np.ndarray:
         """The ids of the document at position ``at``."""
         start, end = int(self.offsets[at]), int(self.offsets[at + 1])
         if self.local:
             return self.ids[start:end]
-        self.ids.seek(4 * start)
-        return np.frombuffer(self.ids.read(4 * (end - start)), "<u4")
+        self.ids.seek(self.width.itemsize * start)
+        return np.frombuffer(self.ids.read(self.width.itemsize * (end - start)), self.width)
 
 
 def read_token_files(manifest: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Per document in the files: its id, ``start`` in the whole corpus, ``n_tokens`` and
-    ``ids_crc32`` of its ids as stored."""
+    ``ids_crc32`` of its ids as 32-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                file = TokenFile(row["file"])
-                sums = [zlib.crc32(file.tokens(at).tobytes()) for at in range(len(file.docs))]
+                file = TokenFile(row["file"], row["width"])
+                sums = [zlib.crc32(file.tokens(at).astype("<u4").tobytes()) for at in range(len(file.docs))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(file.docs), pa.array(file.offsets[:-1] + row["base"]), pa.array(np.diff(file.offsets)),
                      pa.array(sums, pa.int64())], names=[id_col, "start", "n_tokens", "ids_crc32"])
 
     files = max(1, manifest.count())
-    return manifest.select("file", "base").repartition(files) \
+    return manifest.select("file", "width", "base").repartition(files) \
         .mapInArrow(run, f"`{id_col}` long, start long, n_tokens long, ids_crc32 long")
 
 
