@@ -29,6 +29,7 @@ from pricebook.llm.tables import read_documents, whole_text, written
 from pricebook.session import new_work_dir
 
 WORDS_PER_CALL = 2048
+JOINED_STOP = re.compile(rb"[^a-z0-9 \t-\r][.,]")
 
 
 def open_store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -60,10 +61,15 @@ class WordEncoder:
         return self.library.encode(text, add_special_tokens=False).ids
 
     def words_of(self, text: str) -> list[bytes]:
-        """The words of a text; lower-cased in A-Z where that can't change their ids."""
+        """The words of a text; lower-cased in A-Z where that can't change their ids.
+
+        Full stops and commas are cut off the words if each stands behind a letter, digit or blank,
+        since the tokenizer cuts there too."""
         data = text.encode()
         if self.ignores_case and not any(s[:2] in text for s in self.special):
             data = data.lower()
+            if not JOINED_STOP.search(data):
+                data = data.replace(b".", b" .").replace(b",", b" ,")
         return data.split()
 
     def encode(self, words: list[bytes]) -> list[bytes]:
@@ -92,7 +98,7 @@ class WordEncoder:
 def word_memory(definition: bytes) -> tuple[WordEncoder, Remembered]:
     """The encoder and the words this worker has encoded with it, kept from task to task."""
     encoder = WordEncoder(definition)
-    return encoder, Remembered(encoder.encode)
+    return encoder, Remembered(encoder.encode, most=700_000)
 
 
 def write_token_files(docs: DataFrame, definition: bytes, folder: str, end_id: int,
