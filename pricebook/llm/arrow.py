@@ -27,13 +27,11 @@ def slices(batches: Iterable[pa.RecordBatch], text_col: str = "text") -> Iterato
             start = stop
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 10_000) -> Iterator[pa.Table]:
     """The rows in tables that hold only whole groups of the integer column ``key``, by which the
-    rows are sorted. A table is about as large as a batch or as its largest group."""
+    rows are sorted. A table has about ``rows`` rows, or as many as its largest group."""
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(at, rows) for b in batches for at in range(0, b.num_rows, rows)):
         keys = batch.column(key).to_numpy()
         if waiting and waiting[-1].column(key)[-1].as_py() != keys[0]:
             yield pa.Table.from_batches(waiting)

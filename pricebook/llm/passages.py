@@ -25,6 +25,8 @@ from pricebook.llm.word_index import WordIndex
 WINDOW = 50
 ANCHOR = 20
 REACH = WINDOW - ANCHOR
+# Stretches of words that one index holds, unless one anchor has more.
+INDEX_ROWS = 2000
 
 
 def text_sha256(words: list[bytes]) -> str:
@@ -80,7 +82,7 @@ def surroundings(docs: DataFrame) -> DataFrame:
 def repeated_stretches(around: DataFrame) -> DataFrame:
     """``id``, ``start`` and ``end`` of stretches of words covered by windows of earlier documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
+        for table in whole_groups(batches, "anchor", INDEX_ROWS):
             ids, starts = table.column("id").to_numpy(), table.column("start").to_numpy()
             parts = table.column("words").to_pylist()
             borders = np.cumsum([0] + [len(p) // 4 for p in parts])
