@@ -20,53 +20,9 @@ def first_wins(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                 name: str = "rank") -> DataFrame:
-    """Add the 1-based position of each row within its group under ``order``."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """A 1-based rank over the whole frame without gathering it into one task.
-
-    Rows are range-partitioned on ``order``; each partition numbers its own rows and adds the
-    row count of the partitions before it (one small row per partition). ``order`` must be a
-    total order (end it with a unique column) for the rank to be deterministic.
-    """
-    parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    numbered = parted.withColumn("_local", local)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
-        .withColumn(name, F.col("_offset") + F.col("_local")) \
-        .drop("_part", "_local", "_offset")
-
+    """Add the 1-based position of each row within its group under ``order``.
 
-def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   name: str = "rank") -> DataFrame:
-    """``rank_within`` for groups of any size: no group is sorted whole by one task.
-
-    Rows are range-partitioned on the keys, then ``order``, so a large group spans several
-    partitions in order. Each partition numbers the rows of each group it holds; a group's
-    offset in a partition is the row count of that group in the partitions before it, taken
-    from a table with one row per group and partition. ``order`` must be a total order, up to
-    rows that are equal in every column, for the numbers to be deterministic. NULL keys form
-    their own group.
+    Without ``keys`` the whole frame is one group, sorted by one task; that suits small dimension
+    tables only.
     """
-    parted = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *order) \
-        .withColumn("_part", F.spark_partition_id())
-    local = F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order))
-    numbered = parted.withColumn("_local", local)
-    counts = numbered.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
-                            F.col("_part").alias("_o_part"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    match = F.col("_part") == F.col("_o_part")
-    for k in keys:
-        match = match & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    joined = numbered.join(offsets, match)
-    return joined.withColumn(name, F.col("_offset") + F.col("_local")) \
-        .drop("_part", "_local", "_offset", "_o_part", *[f"_o_{k}" for k in keys])
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -17,7 +17,7 @@ from pricebook.functions.dates import parse_slash_date
 from pricebook.functions.text import redirect_product_id, set_of_card, variant_label, webp_path
 from pricebook.operators.lookups import filter_scope
 from pricebook.operators.merge import new_rows, upsert
-from pricebook.operators.ranking import global_rank
+from pricebook.operators.ranking import rank_within
 from pricebook.sources.tables import read_table
 
 # Product-type words that mark a sealed product worth pricing (matched as lower-case substrings).
@@ -93,7 +93,7 @@ def product_id_lists(selected: DataFrame) -> DataFrame:
 
 def ordered_set_catalogue(sets: DataFrame) -> DataFrame:
     """Sets newest first (NULL dates first), then id descending, then setid, with a rank."""
-    ranked = global_rank(sets.select("setid", "releaseddate", "id"),
+    ranked = rank_within(sets.select("setid", "releaseddate", "id"), [],
                          [F.col("releaseddate").desc_nulls_first(), F.col("id").desc_nulls_first(),
                           F.col("setid").asc_nulls_first()], "rank")
     return ranked.select("setid", "releaseddate", F.col("rank").cast("int"))
@@ -162,7 +162,9 @@ def tfidf_terms(tokens: DataFrame, documents: int | None = None) -> DataFrame:
 
 def latest_map_valuation(holdings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per user, active holdings valued from each card's latest raw price map; missing is 0."""
-    latest = snapshots.groupBy("cardid").agg(F.max_by("prices", "updatedsource").alias("prices"))
+    # A snapshot without a date counts as the oldest.
+    dated = F.struct(F.col("updatedsource").isNotNull().alias("known"), "updatedsource")
+    latest = snapshots.groupBy("cardid").agg(F.max_by("prices", dated).alias("prices"))
     active = holdings.where(F.col("userid").isNotNull()
                             & (F.col("status").isNull() | (F.col("status") < 100)))
     valued = active.join(latest, "cardid", "left").select(

@@ -96,7 +96,8 @@ def split_entry_rows(sheet: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     all-digit vendor product id.
     """
     has_card = F.coalesce(F.col("card_id") != "", F.lit(False))
-    numeric_id = F.coalesce(F.col("tccgp_id").rlike(r"^[0-9]+$"), F.lit(False))
+    numeric_id = F.coalesce(F.col("tccgp_id").rlike(r"^[0-9]+$"), F.lit(False)) \
+        & F.col("tccgp_id").try_cast("long").isNotNull()
     cards = sheet.where(has_card).groupBy("card_id").agg(
         F.min(F.struct("name", "card_number", "type", "hp", "rarity", "artist", "set_name",
                        "set_id", "image")).alias("c")) \
@@ -106,7 +107,7 @@ def split_entry_rows(sheet: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
                 F.struct(F.col("c.image").alias("small"), F.col("c.image").alias("large"))
                 .alias("images"))
     mappings = sheet.where(has_card & numeric_id).select(
-        F.col("card_id").alias("cardid"), F.col("tccgp_id").cast("long").alias("tcgp_id"),
+        F.col("card_id").alias("cardid"), F.col("tccgp_id").try_cast("long").alias("tcgp_id"),
         "tcgp_variant", "pf_variant")
     reason = F.when(~has_card, "missing card id").when(~numeric_id, "non-numeric product id")
     rejected = sheet.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -116,7 +117,8 @@ def split_entry_rows(sheet: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 def entry_summary(sheet: DataFrame) -> DataFrame:
     """One row: accepted and rejected counts of card records and mappings."""
     has_card = F.coalesce(F.col("card_id") != "", F.lit(False))
-    numeric_id = F.coalesce(F.col("tccgp_id").rlike(r"^[0-9]+$"), F.lit(False))
+    numeric_id = F.coalesce(F.col("tccgp_id").rlike(r"^[0-9]+$"), F.lit(False)) \
+        & F.col("tccgp_id").try_cast("long").isNotNull()
     return sheet.agg(
         F.count_distinct(F.when(has_card, F.col("card_id"))).cast("bigint").alias("accepted_cards"),
         F.count_if(~has_card).cast("bigint").alias("rejected_cards"),

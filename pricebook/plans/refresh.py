@@ -94,7 +94,7 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
         try:
             rows, status, detail = fn()
         except Exception as exc:  # a failed step is reported and later steps still run
-            rows, status, detail = 0, "failed", str(exc).splitlines()[0][:300]
+            rows, status, detail = 0, "failed", str(exc)
         summary.append((name, output, rows, status, detail))
 
     cards = read_table(spark, inputs, "cards")
@@ -186,7 +186,10 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
 
     def snapshot():
         needed = ["card_changes", "graded_changes", "sealed_changes"]
-        if any(published.get(n) is None for n in needed):
+        for name in needed:  # a step that failed leaves its last published table in use
+            if name not in published:
+                published[name] = wh.last_published(name)
+        if any(published[n] is None for n in needed):
             return 0, "skipped", "a change table has never been published"
         holdings = portfolio.valued_holdings(
             read_table(spark, inputs, "card_inventory"), read_table(spark, inputs, "card_txns"),

@@ -23,8 +23,8 @@ def fx_rates(responses: DataFrame) -> DataFrame:
 
 
 def latest_rates(rates: DataFrame, extra_order: list[str] = ()) -> DataFrame:
-    """The newest rate per currency (by response time, then ``extra_order``)."""
-    order = F.struct(F.col("as_of"), *[F.col(c) for c in extra_order])
+    """The last loaded rate per currency: by ``extra_order``, then by response time."""
+    order = F.struct(*[F.col(c) for c in extra_order], F.col("as_of"))
     best = rates.groupBy("currency").agg(F.max_by(F.struct("rate", "as_of", "rate_date"), order)
                                          .alias("r"))
     return best.select("currency", "r.rate", "r.as_of", "r.rate_date")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pricebook.operators.counted import expand_counts
 from pricebook.operators.merge import append_if_absent, new_rows, upsert
-from pricebook.operators.ranking import first_wins, global_rank
+from pricebook.operators.ranking import first_wins, rank_within
 
 KV = "k string, d date, v int"
 
@@ -56,14 +56,13 @@ def test_first_wins_ignores_input_order(spark):
     assert expected == [("g", 0, 27), ("h", 1, 7), (None, 0, 1)]
 
 
-def test_global_rank_equals_a_sorted_count(spark):
-    rng = random.Random(5)
-    rows = [(rng.randint(0, 20), f"s{i}") for i in range(200)]
-    df = spark.createDataFrame(rows, "day int, setid string").repartition(7)
-    ranked = {r.setid: r.rank for r in global_rank(
-        df, [F.col("day").desc(), F.col("setid")]).collect()}
-    want = {s: i + 1 for i, (_, s) in enumerate(sorted(rows, key=lambda t: (-t[0], t[1])))}
-    assert ranked == want
+def test_ranks_of_many_rows_with_extra_columns_are_complete(spark):
+    rows = 120_000
+    df = spark.range(rows).select("id", (F.col("id") % 7).alias("g"), F.xxhash64("id").alias("x"),
+                                  F.concat(F.lit("extra"), F.col("id")).alias("extra"))
+    ranked = rank_within(df, ["g"], [F.col("id")])
+    right = F.col("rank") == F.floor(F.col("id") / 7) + 1
+    assert ranked.agg(F.count_if(right)).first()[0] == rows
 
 
 def test_expand_counts_repeats_rows_across_chunks(spark):
@@ -108,22 +107,6 @@ def test_mark_new_flags_stored_keys_with_nulls_equal(spark):
     assert got == [("a", d1, 9, False), ("a", d2, 4, True), (None, d1, 9, False)]
 
 
-def test_rank_in_groups_equals_a_sorted_count_per_group(spark):
-    from pricebook.operators.ranking import rank_in_groups
-    rng = random.Random(11)
-    rows = []
-    for i in range(600):
-        g = None if i % 50 == 0 else ("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 9)}")
-        rows.append((g, rng.randint(0, 40), i))
-    df = spark.createDataFrame(rows, "g string, t int, id int").repartition(5)
-    ranked = {r.id: r.rank for r in rank_in_groups(df, ["g"], [F.col("t"), F.col("id")]).collect()}
-    want = {}
-    for g in {r[0] for r in rows}:
-        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
-        want.update({r[2]: i + 1 for i, r in enumerate(members)})
-    assert ranked == want
-
-
 def test_search_token_refresh_replaces_loaded_cards_only(spark, sf0001):
     from pricebook.plans import catalog
     from pricebook.sources.tables import read_table
