@@ -27,6 +27,8 @@ ANCHOR = 20
 REACH = WINDOW - ANCHOR
 # Stretches of words that one index holds, unless one anchor has more.
 INDEX_ROWS = 2000
+# Windows that begin in one stretch at most; longer ones are cut into overlapping pieces.
+PIECE = 500
 
 
 def text_sha256(words: list[bytes]) -> str:
@@ -43,12 +45,29 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[at], at
 
 
+def stretches_around(values: np.ndarray, places: np.ndarray, n_words: int) -> Iterator[tuple[int, int, int]]:
+    """Anchor, start and end of the stretches that hold every window around the anchors at ``places``.
+
+    Text that repeats itself has the same anchor every few words. Their surroundings overlap and
+    become one stretch, so that each window stands in it once.
+    """
+    order = np.lexsort((places, values))
+    values, places = values[order], places[order]
+    starts, ends = np.maximum(places - REACH, 0), np.minimum(places + WINDOW, n_words)
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (starts[1:] > ends[:-1])
+    last = np.append(new[1:], True)[:len(new)]
+    for value, start, end in zip(values[new].tolist(), starts[new].tolist(), ends[last].tolist()):
+        for at in range(start, end - WINDOW + 1, PIECE):
+            yield value, at, min(end, at + PIECE + WINDOW - 1)
+
+
 def summarize(docs: DataFrame) -> DataFrame:
     """Per document: ``n_words``, ``sha256`` of its words, ``words_hash`` and its anchors' hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, borders = word_hashes(part.column("text"))
-            found = [anchors(hashes[a:b])[0].view(np.int64) for a, b in zip(borders[:-1], borders[1:])]
+            found = [np.unique(anchors(hashes[a:b])[0]).view(np.int64) for a, b in zip(borders[:-1], borders[1:])]
             yield pa.RecordBatch.from_arrays([
                 part.column("id"), pa.array(np.diff(borders)),
                 pa.array([text_sha256(t.encode().split()) for t in part.column("text").to_pylist()]),
@@ -67,12 +86,11 @@ def surroundings(docs: DataFrame) -> DataFrame:
                 values, places = anchors(hashes[a:b])
                 wanted = np.isin(values.view(np.int64), np.array(shared, np.int64))
                 short = (hashes[a:b] >> np.uint64(32)).astype("<u4")
-                for value, at in zip(values[wanted].view(np.int64).tolist(), places[wanted].tolist()):
-                    start = max(0, at - REACH)
+                for value, start, end in stretches_around(values[wanted].view(np.int64), places[wanted], b - a):
                     rows["anchor"].append(value)
                     rows["id"].append(id_)
                     rows["start"].append(start)
-                    rows["words"].append(short[start:at + WINDOW].tobytes())
+                    rows["words"].append(short[start:end].tobytes())
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
                 [("anchor", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("words", pa.binary())]))
 

@@ -105,7 +105,7 @@ def test_token_files_round_trip(spark, docs, plain):
         start += len(ids)
 
 
-def test_repeated_passages(docs, plain):
+def check_passages(docs, plain):
     found, first = by_id(passages.remove_repeated_passages(docs)), {}
     for i in sorted(plain):
         own = plain[i].encode().split()
@@ -117,6 +117,19 @@ def test_repeated_passages(docs, plain):
         assert tuple(found[i]) == (i, len(own), sum(covered), sha(kept)), i
 
 
+def test_repeated_passages(docs, plain):
+    check_passages(docs, plain)
+
+
+def test_passages_of_texts_that_repeat_themselves(spark):
+    rng = random.Random(8)
+    plain = {}
+    for i in range(12):
+        cycle = ["one", "two", "three", "four", "five"][:1 + i % 5]
+        plain[i] = " ".join(words(rng, 20 * i) + cycle * (700 // (1 + i)) + words(rng, 40))
+    check_passages(spark.createDataFrame(list(plain.items()), "doc_id long, text string"), plain)
+
+
 @pytest.mark.parametrize("block", [512, 3])
 def test_near_duplicates(monkeypatch, docs, plain, block):
     monkeypatch.setattr(near_duplicates, "EXACT_BLOCK", block)
