@@ -68,12 +68,30 @@ def write_append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is not in ``batch``, plus every ``batch`` row.
+def one_per_key(df: DataFrame, keys: Sequence[str], latest_by: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the greatest by the columns ``latest_by``, then by the row's JSON text, so
+    that the choice is the same on every run. NULL key parts compare as equal."""
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.distinct()
+    best = F.max_by(F.struct(*others), F.struct(*latest_by, F.to_json(F.struct(*others))))
+    return df.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*").select(*df.columns)
+
+
+def _batch_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                latest_by: Sequence[str]) -> DataFrame:
+    return one_per_key(batch, keys, latest_by).select(*[c for c in batch.columns if c in target.columns])
+
+
+def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+           latest_by: Sequence[str] = ()) -> DataFrame:
+    """Stored rows whose key is not in ``batch``, plus one ``batch`` row per key (see
+    ``one_per_key``).
 
     A loaded row replaces every non-key column of the stored one, NULLs included; columns of
-    the target that the batch lacks become NULL.
+    the target that the batch lacks become NULL, and columns that only the batch has are left out.
     """
+    batch = _batch_rows(target, batch, keys, latest_by)
     missing = [c for c in target.columns if c not in batch.columns]
     loaded = batch.select(*batch.columns, *[F.lit(None).cast(target.schema[c].dataType).alias(c)
                                             for c in missing]).select(*target.columns)
@@ -82,9 +100,11 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.unionByName(loaded)
 
 
-def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                   latest_by: Sequence[str] = ()) -> DataFrame:
     """Like ``upsert``, but only the batch's columns are replaced (NULLs included); the
     target's other columns keep their stored values, and are NULL for new keys."""
+    batch = _batch_rows(target, batch, keys, latest_by)
     others = [c for c in target.columns if c not in batch.columns]
     kept = target.join(batch.select(*keys), _null_safe_match(target, batch.select(*keys), keys),
                        "left_anti")

@@ -3,11 +3,9 @@ sets not audited yet, and the split of price history into usable and quarantined
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebook.functions.order import time_then_price
-from pricebook.operators.counted import expand_counts
 from pricebook.plans import changes
 from pricebook.sources.tables import read_table
 
@@ -76,25 +74,17 @@ def price_history_validation(history: DataFrame) -> DataFrame:
     """Every history row with a reason: ``null_date``, ``null_variant``, ``repeat`` or NULL.
 
     Within a (cardid, variant, day) the first row by load time, then price (NULL last), is
-    usable; every other row is a repeat, copies of the first included. Copies are counted
-    first and expanded at the end, so a group of many copies is never handled by one task.
+    usable; every other row is a repeat, copies of the first included. Rows without a day or variant
+    are not ranked, so they are spread by their load time instead of meeting in one task.
     """
     cols = ["cardid", "variant", "price", "updatedsource", "updated"]
-    keys = ["cardid", "variant", "updatedsource"]
-    counted = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     day, variant = F.col("updatedsource"), F.col("variant")
-    valid = counted.where(day.isNotNull() & variant.isNotNull())
-    order = time_then_price(F.col("updated"), F.col("price"))
-    first = valid.groupBy(*keys).agg(F.min(order).alias("_first"))
-    ranked = valid.join(first, keys).withColumn("_is_first", order == F.col("_first"))
-    usable = ranked.where("_is_first").select(*cols, F.lit(None).cast("string").alias("reason"),
-                                              F.lit(1).cast("long").alias("_n"))
-    repeats = ranked.select(*cols, F.lit("repeat").alias("reason"),
-                            (F.col("_n") - F.col("_is_first").cast("long")).alias("_n"))
-    invalid = counted.where(day.isNull() | variant.isNull()).select(
-        *cols, F.when(day.isNull(), "null_date").otherwise("null_variant").alias("reason"), "_n")
-    return expand_counts(usable.unionByName(repeats).unionByName(invalid), "_n",
-                         ["cardid", "variant", "updatedsource"])
+    unranked = F.when(day.isNull() | variant.isNull(), F.xxhash64("updated", "price"))
+    group = Window.partitionBy("cardid", "variant", "updatedsource", unranked) \
+        .orderBy(F.col("updated").asc_nulls_last(), F.col("price").asc_nulls_last())
+    reason = F.when(day.isNull(), "null_date").when(variant.isNull(), "null_variant") \
+        .when(F.row_number().over(group) > 1, "repeat")
+    return history.select(*cols, reason.alias("reason"))
 
 
 def write_validated_history(validated: DataFrame, folder: str) -> tuple[str, str]:

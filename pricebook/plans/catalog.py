@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pricebook.functions.dates import parse_slash_date
 from pricebook.functions.text import redirect_product_id, set_of_card, variant_label, webp_path
 from pricebook.operators.lookups import filter_scope
-from pricebook.operators.merge import new_rows, upsert
+from pricebook.operators.merge import new_rows, upsert, upsert_columns
 from pricebook.operators.ranking import rank_within
 from pricebook.sources.tables import read_table
 
@@ -211,10 +211,11 @@ def absent_mappings(mappings: DataFrame, price_map: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- set table
 
-def project_sets(docs: DataFrame, image_base: str) -> DataFrame:
+def project_sets(docs: DataFrame, image_base: str, keep: Sequence[str] = ()) -> DataFrame:
     """Set documents to set rows; the symbol and logo links are ``<image_base>/<id>/symbol.png``
     and ``.../logo.png``, and the document's own image links are left to the asset jobs. The
-    update time is UTC text, read as such whatever the session time zone."""
+    update time is UTC text, read as such whatever the session time zone. Columns of ``docs``
+    named in ``keep`` pass through."""
     folder = F.concat(F.lit(image_base.rstrip("/") + "/"), F.col("id"))
     return docs.select(
         F.col("id").alias("setid"), "name", "series",
@@ -224,8 +225,7 @@ def project_sets(docs: DataFrame, image_base: str) -> DataFrame:
         F.try_to_timestamp(F.concat(F.col("updatedAt"), F.lit(" +00:00")),
                            F.lit("yyyy/MM/dd HH:mm:ss XXX")).alias("updatedat"),
         F.concat(folder, F.lit("/symbol.png")).alias("imgsymbol"),
-        F.concat(folder, F.lit("/logo.png")).alias("imglogo"))
-
+        F.concat(folder, F.lit("/logo.png")).alias("imglogo"), *keep)
 
 
 SET_COLUMNS = ["setid", "name", "series", "printedtotal", "total", "ptcgocode", "releaseddate",
@@ -233,8 +233,9 @@ SET_COLUMNS = ["setid", "name", "series", "printedtotal", "total", "ptcgocode",
 
 
 def set_catalogue_upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored sets not in the batch, plus every batch set; batch columns replace stored ones."""
-    return upsert(stored.select(*SET_COLUMNS), batch.select(*SET_COLUMNS), ["setid"])
+    """The whole set table after loading ``batch``: its columns replace the stored ones, NULLs
+    included, and columns it doesn't carry keep their values."""
+    return upsert_columns(stored, batch, ["setid"])
 
 
 # --------------------------------------------------------------------------- image paths

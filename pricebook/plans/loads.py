@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.functions.text import set_of_card
-from pricebook.operators.merge import upsert, upsert_columns, write_new_version
+from pricebook.operators.merge import one_per_key, upsert, upsert_columns, write_new_version
 from pricebook.plans.assets import card_assets
-from pricebook.plans.catalog import enrich_cards_with_set, project_sets
+from pricebook.plans.catalog import project_sets
 from pricebook.sources import files
+from pricebook.sources.schemas import CARDS
 
+# The columns that describe a card at a glance; loaded tables hold all columns of ``CARDS``.
 CARD_ROW_COLUMNS = ["cardid", "name", "supertype", "subtypes", "hp", "number", "artist",
                     "rarity", "setid"]
 EMPTY_TO_NULL = ("hp", "artist", "rarity")
@@ -22,23 +24,23 @@ def _nullif_empty(c: str):
 
 
 def project_cards(docs: DataFrame) -> DataFrame:
-    """Card documents (with ``setid``) to card rows; empty optional texts become NULL."""
+    """Card documents (with ``setid``) to whole card rows and when they landed; empty optional texts
+    become NULL."""
     rows = docs.withColumnRenamed("id", "cardid")
     return rows.select(*[_nullif_empty(c) if c in EMPTY_TO_NULL else F.col(c)
-                         for c in CARD_ROW_COLUMNS])
+                         for c in CARDS.fieldNames()], *files.LANDED)
 
 
 def load_cards_from_pages(spark: SparkSession, pages_path: str, stored: DataFrame,
                           out_path: str) -> tuple[DataFrame, int]:
     """Upsert the cards of every readable page into ``stored``; returns (table, bad pages).
 
-    The merged table is written to ``out_path`` and read back from there.
+    The merged table has the columns of ``stored``, is written to ``out_path`` and read back from
+    there. Of a card that landed twice, the later document counts.
     """
     docs, bad = files.read_paged_json(spark, pages_path)
-    bad_pages = bad.count()
-    loaded = project_cards(docs)
-    merged = upsert(stored.select(*CARD_ROW_COLUMNS), loaded, ["cardid"])
-    return write_new_version(spark, merged, out_path), bad_pages
+    merged = upsert(stored, project_cards(docs), ["cardid"], files.LANDED)
+    return write_new_version(spark, merged, out_path), bad.count()
 
 
 def load_sets_from_pages(spark: SparkSession, pages_path: str, stored: DataFrame,
@@ -49,44 +51,39 @@ def load_sets_from_pages(spark: SparkSession, pages_path: str, stored: DataFrame
     (the vendor group id, the slug) keep their stored values.
     """
     docs, bad = files.read_set_pages(spark, pages_path)
-    merged = upsert_columns(stored, project_sets(docs, image_base), ["setid"])
+    merged = upsert_columns(stored, project_sets(docs, image_base, files.LANDED), ["setid"],
+                            files.LANDED)
     return write_new_version(spark, merged, out_path), bad.count()
 
 
+def embed_set(cards: DataFrame, sets: DataFrame) -> DataFrame:
+    """``cards`` with the description of their set as ``set``; an unknown set gets a stand-in."""
+    own = set_of_card(F.col("cardid"))
+    known = one_per_key(sets.select("setid", "name", "series", "printedtotal", "total", "releaseddate"), ["setid"]) \
+        .select(F.col("setid").alias("_set"), F.struct(
+            F.col("setid").alias("id"), "name", "series", F.col("printedtotal").alias("printedTotal"),
+            "total", F.col("releaseddate").alias("releaseDate")).alias("set"))
+    unknown = F.struct(own.alias("id"), own.alias("name"), F.lit("Unknown").alias("series"),
+                       F.lit(0).alias("printedTotal"), F.lit(0).alias("total"),
+                       F.lit(None).cast("date").alias("releaseDate"))
+    return cards.join(known, own == F.col("_set"), "left") \
+        .select(*cards.columns, F.coalesce("set", unknown).alias("set"))
+
+
 def load_cards_from_json_files(spark: SparkSession, path: str, stored: DataFrame,
                                sets: DataFrame, out_path: str,
-                               asset_base: str = "assets") -> tuple[DataFrame, DataFrame]:
-    """Load per-set JSON arrays of card documents: embed each card's set, upsert by cardid and
-    list the loaded cards' image assets. Returns (card table, asset rows).
+                               asset_base: str = "assets") -> tuple[DataFrame, DataFrame, int]:
+    """Load per-set JSON arrays of card documents: upsert by cardid, embed each card's set and
+    list the loaded cards' image assets. Returns (card table, asset rows, unreadable files).
 
     A file's set is the one named by the id of the first card in its array (text before the
-    first ``-``); sets missing from ``sets`` get the stand-in description of
-    ``enrich_cards_with_set``.
+    first ``-``). Of a card that landed twice, the later document counts.
     """
-    docs = files.read_json_array(spark, path)
-    first_card = docs.groupBy("source_file").agg(F.min_by("id", "pos").alias("_first"))
-    with_set = docs.join(first_card, "source_file") \
-        .withColumn("setid", set_of_card(F.col("_first")))
+    docs, bad = files.read_json_array(spark, path)
+    with_set = docs.withColumn("setid", set_of_card(F.col("first_id")))
     assets = card_assets(with_set.withColumnRenamed("id", "cardid"), asset_base)
-    loaded = project_cards(with_set)
-    described = enrich_cards_with_set(loaded.select("cardid"), sets)
-    embedded = loaded.join(described, "cardid").select(
-        *CARD_ROW_COLUMNS,
-        F.struct(F.col("set_id").alias("id"), F.col("set_name").alias("name"),
-                 F.col("set_series").alias("series"),
-                 F.col("set_printedtotal").alias("printedTotal"),
-                 F.col("set_total").alias("total"),
-                 F.col("set_releaseddate").alias("releaseDate")).alias("set"))
-    base = stored.select(*CARD_ROW_COLUMNS)
-    base_described = enrich_cards_with_set(base.select("cardid"), sets)
-    base = base.join(base_described, "cardid").select(
-        *CARD_ROW_COLUMNS,
-        F.struct(F.col("set_id").alias("id"), F.col("set_name").alias("name"),
-                 F.col("set_series").alias("series"),
-                 F.col("set_printedtotal").alias("printedTotal"),
-                 F.col("set_total").alias("total"),
-                 F.col("set_releaseddate").alias("releaseDate")).alias("set"))
-    return write_new_version(spark, upsert(base, embedded, ["cardid"]), out_path), assets
+    merged = upsert(stored, project_cards(with_set), ["cardid"], files.LANDED)
+    return write_new_version(spark, embed_set(merged, sets), out_path), assets, bad.count()
 
 
 def split_entry_rows(sheet: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricebook.plans import assets, audit, loads, weblog
 from pricebook.sources import files
+from pricebook.streaming import fx
 
 
 def _folder():
@@ -97,15 +98,21 @@ def test_paged_json_counts_and_skips_bad_pages(spark):
         fh.write(json.dumps({"data": docs[:2], "totalCount": 3}) + "\n")
         fh.write(json.dumps({"data": docs[2:], "totalCount": 3}) + "\n")
         fh.write('{"data": [{"id": "zz1-9", "name": \n')
+        # One field of the wrong kind, and a page that landed twice.
+        fh.write(json.dumps({"data": [{"id": "zz1-7", "convertedRetreatCost": "two"}], "totalCount": 3}) + "\n")
+    with open(os.path.join(folder, "setid=zz1", "again.json"), "w") as fh:
+        fh.write(json.dumps({"data": [docs[0] | {"name": "Later"}], "totalCount": 3}) + "\n")
+    os.utime(os.path.join(folder, "setid=zz1", "p.json"), (1_700_000_000, 1_700_000_000))
     got, bad = files.read_paged_json(spark, folder)
-    assert sorted(r.id for r in got.select("id").collect()) == ["zz1-0", "zz1-1", "zz1-2"]
+    assert sorted(r.id for r in got.select("id").collect()) == ["zz1-0", "zz1-0", "zz1-1", "zz1-2"]
     assert {r.setid for r in got.select("setid").collect()} == {"zz1"}
-    assert bad.count() == 1
+    assert bad.count() == 2
     stored = spark.createDataFrame([("old-1", "Old", "Trainer", None, None, "1", None, None, "old")],
                                    ", ".join(f"{c} {'array<string>' if c == 'subtypes' else 'string'}"
                                              for c in loads.CARD_ROW_COLUMNS))
     table, n_bad = loads.load_cards_from_pages(spark, folder, stored, os.path.join(_folder(), "t"))
-    assert n_bad == 1
+    assert n_bad == 2
+    assert table.where("cardid = 'zz1-0'").first()["name"] == "Later"
     assert table.count() == 4 and table.where(F.col("hp").isNotNull()).count() == 0
 
 
@@ -147,14 +154,31 @@ def test_json_array_set_comes_from_the_first_card_in_the_file(spark):
                    {"id": "aa1-1", "name": "A", "number": "1"}], fh, indent=1)
     with open(os.path.join(folder, "broken.json"), "w") as fh:
         fh.write('[{"id": "zz3-1", ')
-    docs = files.read_json_array(spark, folder)
+    with open(os.path.join(folder, "field.json"), "w") as fh:
+        json.dump([{"id": "zz4-1", "convertedRetreatCost": "two"}], fh)
+    docs, bad = files.read_json_array(spark, folder)
+    assert bad.count() == 2
     assert sorted((r.id, r.pos) for r in docs.collect()) == [("aa1-1", 1), ("zz2-5", 0)]
     stored = spark.createDataFrame([], ", ".join(
         f"{c} {'array<string>' if c == 'subtypes' else 'string'}" for c in loads.CARD_ROW_COLUMNS))
     sets = spark.createDataFrame([], "setid string, name string, series string, printedtotal int, "
                                      "total int, releaseddate date")
-    table, assets_listed = loads.load_cards_from_json_files(spark, folder, stored, sets,
-                                                            os.path.join(_folder(), "cards"))
+    table, assets_listed, unreadable = loads.load_cards_from_json_files(
+        spark, folder, stored, sets, os.path.join(_folder(), "cards"))
+    assert unreadable == 2
     assert {r.cardid: r.setid for r in table.collect()} == {"zz2-5": "zz2", "aa1-1": "zz2"}
     assert {r["set"]["series"] for r in table.collect()} == {"Unknown"}
     assert assets_listed.count() == 0
+
+
+def test_last_loaded_rate_wins_over_a_newer_one(spark):
+    # Made-up rates: the response of the second load is older than that of the first.
+    work = _folder()
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for name, stamp, rate in (("a", 1_700_200_000, 0.9), ("b", 1_700_000_000, 0.8)):
+        with open(os.path.join(landing, f"{name}.json"), "w") as fh:
+            json.dump({"success": True, "timestamp": stamp, "date": "2023-11-15", "base": "USD",
+                       "rates": {"EUR": rate}}, fh)
+        fx.run_fx_stream(spark, landing, os.path.join(work, "log"), os.path.join(work, "checkpoint"))
+    assert [(r.currency, r.rate) for r in fx.current_rates(spark, os.path.join(work, "log")).collect()] == [("EUR", 0.8)]

@@ -4,7 +4,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from pricebook.operators.counted import expand_counts
 from pricebook.operators.merge import append_if_absent, new_rows, upsert
 from pricebook.operators.ranking import first_wins, rank_within
 
@@ -65,13 +64,6 @@ def test_ranks_of_many_rows_with_extra_columns_are_complete(spark):
     assert ranked.agg(F.count_if(right)).first()[0] == rows
 
 
-def test_expand_counts_repeats_rows_across_chunks(spark):
-    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25), ("d", None)], "k string, n long")
-    out = expand_counts(df, "n", ["k"], chunk=10)
-    counts = {r.k: r.c for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
-    assert counts == {"a": 3, "c": 25}
-
-
 def test_upsert_columns_keeps_columns_the_batch_lacks(spark):
     from pricebook.operators.merge import upsert_columns
     stored = spark.createDataFrame([("a", "x", 1), ("b", "y", 2)], "k string, s string, n int")
@@ -139,3 +131,9 @@ def test_catalogue_page_plan_for_chosen_sets(spark, sf001):
     chosen = catalog.catalogue_page_plan_job(spark, sf001, only_sets=["cc5", "ks1"])
     assert _rows(chosen) == _rows(every.where(F.col("setid").isin("cc5", "ks1")))
     assert chosen.count() > 0
+
+
+def test_upsert_keeps_one_row_of_a_repeated_key(spark):
+    stored = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    batch = spark.createDataFrame([(2, "old", 1), (2, "new", 2), (3, "c", 1), (3, "c", 1)], "k int, v string, at int")
+    assert _rows(upsert(stored, batch, ["k"], ["at"])) == [(1, "a"), (2, "new"), (3, "c")]

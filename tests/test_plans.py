@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from pricebook.plans import changes, ingest, portfolio
+from pricebook.plans import audit, changes, ingest, portfolio
 
 JOBS = {
     "card_price_changes": (changes.card_price_changes_job, 3),
@@ -14,6 +14,7 @@ JOBS = {
     "portfolio_snapshot": (portfolio.portfolio_snapshot_job, 10),
     "ingest_card_quotes": (ingest.ingest_card_quotes_job, 5),
     "card_ingest_report": (ingest.card_ingest_report_job, 16),
+    "price_history_validation": (audit.price_history_validation_job, 1),
 }
 
 
