@@ -133,7 +133,11 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
         return n, "complete", ""
 
     def sealed_quotes():
-        new = ingest.ingest_sealed_quotes(responses, sealed, wh.history("sealed_history"))
+        history = wh.history("sealed_history")
+        report = ingest.sealed_ingest_report(responses, sealed, history)
+        wh.append("sealed_ingest_reports", new_rows(wh.table_or_empty("sealed_ingest_reports", report),
+                                                    report, ["setid", "day"]))
+        new = ingest.ingest_sealed_quotes(responses, sealed, history)
         n = wh.append("sealed_history_appended", _history_rows(
             new, run_ts, ["sealedid", "price", "updatedsource", "updated", "source"]))
         return n, "complete", ""
@@ -180,9 +184,10 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
                                       ["sealedid"])
 
     def graded_check(result):
-        return audit.set_completeness(sets, result, result.limit(0).select(
-            "cardid", "variant", F.lit(None).cast("date").alias("updatedsource")),
-            cards.select("cardid", "setid"), "cardid", ["cardid", "variant"])
+        # Sales have no daily grid to check, but the table must hold each card, variant and grade once.
+        built = result.withColumn("updatedsource", F.lit(run_ts.date()))
+        return audit.set_completeness(sets, result, built, cards.select("cardid", "setid"), "cardid",
+                                      ["cardid", "variant", "grade"])
 
     def snapshot():
         needed = ["card_changes", "graded_changes", "sealed_changes"]
@@ -205,7 +210,7 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
     step("rates", "fx_rates", rates)
     step("card_quotes", "price_history, card_ingest_reports", card_quotes)
     step("set_totals", "set_price_totals", set_totals)
-    step("sealed_quotes", "sealed_history", sealed_quotes)
+    step("sealed_quotes", "sealed_history, sealed_ingest_reports", sealed_quotes)
     step("catalogue_prices", "variant_prices, card_variants, raw_prices", catalogue_prices)
     step("card_changes", "card_changes", change_table(
         "card_changes", lambda: changes.card_price_changes(wh.history("price_history"), cards,

@@ -182,3 +182,12 @@ def test_last_loaded_rate_wins_over_a_newer_one(spark):
                        "rates": {"EUR": rate}}, fh)
         fx.run_fx_stream(spark, landing, os.path.join(work, "log"), os.path.join(work, "checkpoint"))
     assert [(r.currency, r.rate) for r in fx.current_rates(spark, os.path.join(work, "log")).collect()] == [("EUR", 0.8)]
+
+
+def test_fetched_files_are_found_by_their_link(spark):
+    folder = _folder()
+    os.makedirs(os.path.join(folder, "img.example.test", "a"))
+    with open(os.path.join(folder, "img.example.test", "a", "b.png"), "wb") as fh:
+        fh.write(b"png")
+    got = [(r.source_url, bytes(r.content)) for r in files.read_fetched_files(spark, folder).collect()]
+    assert got == [("https://img.example.test/a/b.png", b"png")]

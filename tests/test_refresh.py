@@ -1,13 +1,14 @@
-"""The nightly refresh: every step completes, and running it again adds nothing."""
+"""The nightly refresh: every step completes, running it again adds nothing, and a failed step leaves
+the last published table in use."""
 
 import datetime as dt
 import tempfile
 
-from pricebook.plans import refresh
+from pricebook.plans import changes, refresh
 from pricebook.sources.tables import read_table
 
 
-def test_second_refresh_appends_nothing(spark, sf0001):
+def test_later_refreshes(spark, sf0001, monkeypatch):
     folder = tempfile.mkdtemp(prefix="pricebook-refresh-")
     run_ts = dt.datetime(2025, 2, 16, 1, 35, tzinfo=dt.timezone.utc)
     quotes = read_table(spark, sf0001, "vendor_quotes")
@@ -21,6 +22,19 @@ def test_second_refresh_appends_nothing(spark, sf0001):
         assert second[step].status == "complete" and second[step].rows == 0, second[step]
     for step in ("card_changes", "graded_changes", "sealed_changes"):
         assert second[step].rows == first[step].rows
+    assert spark.read.parquet(f"{folder}/sealed_ingest_reports").count() > 0
+
+    # One change table can't be built and another repeats its rows: the last published ones serve.
+    def fails(*args):
+        raise ValueError("no prices")
+
+    graded = changes.graded_price_changes
+    monkeypatch.setattr(changes, "card_price_changes", fails)
+    monkeypatch.setattr(changes, "graded_price_changes", lambda *args: graded(*args).unionByName(graded(*args)))
+    later = run_ts + dt.timedelta(days=1)
+    third = {r.step: r for r in refresh.nightly_refresh(spark, sf0001, folder, later, quotes).collect()}
+    assert (third["card_changes"].status, third["graded_changes"].status) == ("failed", "kept")
+    assert third["portfolio"].status == "complete" and third["portfolio"].rows == first["portfolio"].rows
 
 
 def test_validated_history_is_written_in_two_parts(spark, sf0001):
