@@ -23,7 +23,7 @@ def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     The batch should already hold one row per key. Restricting ``target`` to the batch's key
     range first (see ``append_if_absent``) keeps the anti-join from reading the whole table.
     """
-    stored = target.select(*keys).distinct()
+    stored = target.select(*keys)
     return batch.join(stored, _null_safe_match(batch, stored, keys), "left_anti")
 
 
