@@ -17,6 +17,14 @@ VARIANT_LABELS = {
 }
 
 
+def other_spelling(variant: Column) -> Column:
+    """The label of a variant code or the code of a label; NULL for other texts."""
+    pairs = []
+    for code, label in VARIANT_LABELS.items():
+        pairs += [F.lit(code), F.lit(label), F.lit(label), F.lit(code)]
+    return F.try_element_at(F.create_map(*pairs), variant)
+
+
 def variant_label(code: Column) -> Column:
     """The vendor label of a variant code; unknown codes pass through unchanged."""
     pairs = []

@@ -1,6 +1,6 @@
 -- Per set and day with a response: processed, accepted and inserted counts, unknown and
 -- NULL-priced product ids, failed responses and the set's mapping counts.
--- Inserted items are those new to the history as it stood before the day: rows loaded earlier.
+-- Inserted items are those that the history doesn't hold for that day.
 WITH quotes AS (
   SELECT q.setid, q.fetched_at, CAST(u.pos - 1 AS INTEGER) AS pos,
          q.results[u.pos].productId AS productId, q.results[u.pos].subTypeName AS subTypeName,
@@ -35,8 +35,7 @@ winners AS (
 , fresh AS (
   SELECT w.* FROM winners w
   WHERE NOT EXISTS (SELECT 1 FROM price_history h WHERE h.cardid = w.cardid
-    AND h.variant IS NOT DISTINCT FROM w.variant AND h.updatedsource IS NOT DISTINCT FROM w.updatedsource
-    AND CAST(timezone('UTC', h.updated) AS DATE) < h.updatedsource)),
+    AND h.variant IS NOT DISTINCT FROM w.variant AND h.updatedsource IS NOT DISTINCT FROM w.updatedsource)),
 days AS (
   SELECT setid, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
          count(*) FILTER (WHERE results IS NULL) AS failed

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from pricebook.functions.dates import parse_slash_date
 from pricebook.functions.text import redirect_product_id, set_of_card, variant_label, webp_path
 from pricebook.operators.lookups import filter_scope
-from pricebook.operators.merge import new_rows, upsert, upsert_columns
+from pricebook.operators.merge import new_rows, upsert, upsert_columns, write_new_version
 from pricebook.operators.ranking import rank_within
+from pricebook.session import new_work_dir
 from pricebook.sources.tables import read_table
 
 # Product-type words that mark a sealed product worth pricing (matched as lower-case substrings).
@@ -240,14 +241,63 @@ def set_catalogue_upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- image paths
 
+def _stored_images(folder: str = "") -> tuple[Column, Column]:
+    """Where a card's small and large image are stored below ``folder``."""
+    start = F.concat(F.lit(folder), F.col("setid"), F.lit("/"), F.col("number"))
+    return F.concat(start, F.lit(".png")), F.concat(start, F.lit("_hires.png"))
+
+
 def card_image_paths(cards: DataFrame) -> DataFrame:
     """Stored image paths per card: ``setid/number.png``, the ``_hires`` one, and webp forms."""
-    small = F.concat(F.col("setid"), F.lit("/"), F.col("number"), F.lit(".png"))
-    large = F.concat(F.col("setid"), F.lit("/"), F.col("number"), F.lit("_hires.png"))
+    small, large = _stored_images()
     return cards.select("cardid", small.alias("small_path"), large.alias("large_path"),
                         webp_path(small).alias("small_webp"), webp_path(large).alias("large_webp"))
 
 
+# --------------------------------------------------------------------------- whole card records
+
+IMAGE_BASE = "https://images.example.test"
+RECORD_COLUMNS = ["cardid", "name", "supertype", "subtypes", "hp", "types", "evolvesFrom", "rules",
+                  "abilities", "attacks", "weaknesses", "retreatCost", "convertedRetreatCost", "set",
+                  "number", "artist", "rarity", "flavorText", "regulationMark", "images", "tcgplayer",
+                  "setid"]
+
+
+def full_card_records(cards: DataFrame, sets: DataFrame, base: str = IMAGE_BASE) -> DataFrame:
+    """Each card with every field of its document, its set's description as ``set`` and links to the
+    stored images under ``base``. Empty ``hp``, ``artist`` and ``rarity`` become NULL; a set missing
+    from ``sets`` gets a stand-in."""
+    no_formats = F.create_map().cast("map<string,string>")
+
+    def described(name, series, printed, total, formats, released, updated, symbol, logo) -> Column:
+        return F.struct(
+            F.col("setid").alias("id"), name.alias("name"), series.alias("series"),
+            printed.alias("printedTotal"), total.alias("total"), formats.alias("legalities"),
+            released.alias("releaseDate"), updated.alias("updatedAt"),
+            F.struct(symbol.alias("symbol"), logo.alias("logo")).alias("images"))
+
+    known = sets.select("setid", described(
+        F.col("name"), F.col("series"), F.col("printedtotal"), F.col("total"),
+        F.coalesce("legalities", no_formats), F.col("releaseddate"), F.col("updatedat"),
+        F.col("imgsymbol"), F.col("imglogo")).alias("_known"))
+    unknown = described(F.col("setid"), F.lit("Unknown"), F.lit(0), F.lit(0), no_formats,
+                        F.lit(None).cast("date"), F.lit(None).cast("timestamp"), F.lit(""), F.lit(""))
+    small, large = _stored_images(base.rstrip("/") + "/")
+    images = F.struct(small.alias("small"), large.alias("large"), webp_path(small).alias("small_webp"),
+                      webp_path(large).alias("large_webp"))
+    filled = {c: F.when(F.col(c) != "", F.col(c)) for c in ("hp", "artist", "rarity")}
+    return cards.join(known, "setid", "left").withColumns(filled) \
+        .withColumn("set", F.coalesce("_known", unknown)).withColumn("images", images) \
+        .select(*RECORD_COLUMNS)
+
+
+def store_card_records(records: DataFrame, out_path: str, stored: DataFrame | None = None) -> DataFrame:
+    """Write the record table after loading ``records`` to ``out_path`` and read it back: a loaded
+    card replaces every column of its ``stored`` record, NULLs included."""
+    merged = records if stored is None else upsert(stored, records, ["cardid"])
+    return write_new_version(records.sparkSession, merged, out_path)
+
+
 # --------------------------------------------------------------------------- jobs on tables
 
 def card_variant_list_job(spark: SparkSession, root: str) -> DataFrame:
@@ -300,3 +350,9 @@ def latest_map_valuation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def card_image_paths_job(spark: SparkSession, root: str) -> DataFrame:
     return card_image_paths(read_table(spark, root, "cards"))
+
+
+def full_card_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the whole record of every card under ``root``."""
+    records = full_card_records(read_table(spark, root, "cards"), read_table(spark, root, "card_sets"))
+    return store_card_records(records, new_work_dir(spark, "card-records"))

@@ -60,7 +60,7 @@ def latest_snapshot_rows(history: DataFrame, cards: DataFrame, sets: DataFrame,
 
 # --------------------------------------------------------------------------- daily as-of
 
-def _first_loaded_per_day(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_loaded_per_day(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One price per key and source day: the earliest loaded row (then lowest price, NULL last)."""
     order = time_then_price(F.col("updated"), F.col("price"))
     return history.groupBy(*keys, "updatedsource").agg(F.min_by("price", order).alias("price"))
@@ -90,7 +90,7 @@ def daily_lookups(history: DataFrame, keys: Sequence[str], latest: dt.date,
     L = F.lit(latest).cast("date")
     day = F.col("updatedsource")
     window = history.where(day.isNotNull() & _needed_days(day, L, tolerance_days))
-    per_day = _first_loaded_per_day(window, keys)
+    per_day = first_loaded_per_day(window, keys)
     one = F.lit(1)
     aggs = [
         F.max(F.when(day == L, one)).alias("_has_current"),
@@ -185,7 +185,7 @@ def previous_day_prices(history: DataFrame) -> DataFrame:
     """Each dated row with a variant, next to the same key's price exactly one day earlier."""
     keys = ["cardid", "variant"]
     rows = history.where(F.col("updatedsource").isNotNull() & F.col("variant").isNotNull())
-    earlier = _first_loaded_per_day(rows.select(*keys, "price", "updatedsource", "updated"), keys) \
+    earlier = first_loaded_per_day(rows.select(*keys, "price", "updatedsource", "updated"), keys) \
         .select(*keys, F.date_add("updatedsource", 1).alias("updatedsource"),
                 F.col("price").alias("previous_price"))
     joined = rows.select(*keys, "updatedsource", "price").join(
