@@ -42,14 +42,19 @@ def with_all_complete(audit: DataFrame) -> DataFrame:
     return audit.withColumn("all_complete", F.lit(all_complete(audit)))
 
 
-def change_table_audit(history: DataFrame, cards: DataFrame, sets: DataFrame,
-                       result: DataFrame | None = None) -> DataFrame:
+def card_set_completeness(history: DataFrame, cards: DataFrame, sets: DataFrame,
+                          result: DataFrame | None = None) -> DataFrame:
     """Completeness of the card change table rebuild, one row per set."""
     if result is None:
         result = changes.card_price_changes(history, cards, sets)
-    audit = set_completeness(sets, result, history, cards.select("cardid", "setid"), "cardid",
-                             ["cardid", "variant"])
-    return with_all_complete(audit)
+    return set_completeness(sets, result, history, cards.select("cardid", "setid"), "cardid",
+                            ["cardid", "variant"])
+
+
+def change_table_audit(history: DataFrame, cards: DataFrame, sets: DataFrame,
+                       result: DataFrame | None = None) -> DataFrame:
+    """``card_set_completeness`` with the verdict over all sets in ``all_complete``."""
+    return with_all_complete(card_set_completeness(history, cards, sets, result))
 
 
 def untracked_sets(sets: DataFrame, audit: DataFrame) -> DataFrame:
@@ -102,8 +107,10 @@ def change_table_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def untracked_sets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sets without an audit row; the verdict over all sets is not worked out for that."""
     sets = read_table(spark, root, "card_sets")
-    return untracked_sets(sets, change_table_audit_job(spark, root))
+    return untracked_sets(sets, card_set_completeness(read_table(spark, root, "price_history"),
+                                                      read_table(spark, root, "cards"), sets))
 
 
 def price_history_validation_job(spark: SparkSession, root: str) -> DataFrame:
