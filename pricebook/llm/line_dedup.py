@@ -2,6 +2,10 @@
 
 A line's frequency is the share of its host's pages that contain it. Menus, banners and licence
 lines reach a high share on one site even when they are rare in the corpus as a whole.
+
+Copies of one document share all their lines as well, but those are its text. Pages with the same lines
+therefore count once, and a page that has hardly anything besides shared lines is taken for a near copy
+and stays whole. Removing copies is left to the jobs that keep one of them.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from pricebook.llm.tables import read_documents, whole_text, written
 BOILERPLATE_RATIO = 0.1
 # ... if at least this many of its pages show it, so that small sites keep their text.
 LEAST_PAGES = 10
+# A page with at least this share of its characters in boilerplate lines is a near copy of other pages.
+COPY_SHARE = 0.8
 
 
 def lines_of(text: Column) -> Column:
@@ -25,7 +31,7 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
                       least_pages: int) -> DataFrame:
     """Per host with any: ``host`` and ``boilerplate``, the hashes of its boilerplate lines.
 
-    A page counts once for a line it repeats. Blank lines are never boilerplate. A host has at
+    A page counts once for a line it repeats, and pages with the same lines are one page. Blank lines are never boilerplate. A host has at
     most (lines per page / ratio) such lines, so the list stays small however large the host.
     Lines are compared by 64-bit hash within one host only; a chance match would need one of a
     few hundred hashes to be hit.
@@ -33,7 +39,8 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
     pages = docs.select(F.col(host_col).alias("host"), whole_text(text_col).alias("text"))
     shown = F.filter(lines_of(F.col("text")), lambda line: F.trim(line) != "")
     hashes = F.array_distinct(F.transform(shown, lambda line: F.xxhash64(line)))
-    counts = pages.select("host", F.explode(hashes).alias("line")) \
+    pages = pages.select("host", hashes.alias("lines")).distinct()
+    counts = pages.select("host", F.explode("lines").alias("line")) \
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("shown_on")) \
         .where(F.col("shown_on") >= least_pages)
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")) \
@@ -48,9 +55,9 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
                      least_pages: int = LEAST_PAGES) -> DataFrame:
     """``docs`` without boilerplate lines in ``text_col``; every row and column stays.
 
-    Adds ``lines_dropped`` (replacing a column of that name). A text that consists of
-    boilerplate only becomes empty. A NULL text stays NULL; NULL hosts form one site. Rows that
-    repeat count as pages of their own. An empty table gives an empty result.
+    Adds ``lines_dropped`` (replacing a column of that name). A text that consists almost wholly
+    of boilerplate stays as it is, as it would be lost otherwise. A NULL text stays NULL; NULL hosts
+    form one site. Rows that repeat count as one page. An empty table gives an empty result.
     """
     found = written(boilerplate_lines(docs, host_col, text_col, ratio, least_pages),
                     "boilerplate")
@@ -59,8 +66,9 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
     lines = lines_of(F.col(text_col))
     kept = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", F.xxhash64(line)))
     affected = F.col("_boilerplate").isNotNull() & F.col(text_col).isNotNull()
+    own = F.length(F.array_join("_kept", "")) > (1 - COPY_SHARE) * F.length(F.array_join(lines, ""))
     result = joined.withColumn("_kept", F.when(affected, kept)) \
-        .withColumn("lines_dropped", F.when(affected, F.size(lines) - F.size("_kept")).otherwise(0)) \
+        .withColumn("lines_dropped", F.when(affected & own, F.size(lines) - F.size("_kept")).otherwise(0)) \
         .withColumn(text_col, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n"))
                     .otherwise(F.col(text_col)))
     return result.drop("_site", "_boilerplate", "_kept")

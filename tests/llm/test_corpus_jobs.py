@@ -85,6 +85,16 @@ def test_boilerplate_lines_go_only_where_they_are_common(spark):
     assert found[99].text == "menu\nown" and found[100].text is None
 
 
+def test_copies_of_a_document_keep_their_lines(spark):
+    story = [f"paragraph {n} of a long story" for n in range(12)]
+    rows = [(i, f"menu\nown page {i}", "a") for i in range(30)] + [(100 + i, "\n".join(["menu", *story]), "a") for i in range(15)]
+    rows += [(200 + i, "\n".join([*story[:6], f"edit {i}", *story[7:]]), "b") for i in range(15)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = by_id(line_dedup.drop_boilerplate(df))
+    assert found[0].text == "own page 0"
+    assert all(found[100 + i].text == "\n".join(story) and found[200 + i].text == rows[45 + i][1] for i in range(15))
+
+
 def test_piece_ids_and_texts_equal_the_library(docs, plain):
     model = pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
