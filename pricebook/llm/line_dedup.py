@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from pricebook.llm.tables import read_documents, whole_text, written
 
-# A line on more than this share of a host's pages is boilerplate ...
+# A line on more than this share of a host's pages, and on two or more, is boilerplate.
 BOILERPLATE_RATIO = 0.1
-# ... if at least this many of its pages show it, so that small sites keep their text.
-LEAST_PAGES = 10
 # A page with at least this share of its characters in boilerplate lines is a near copy of other pages.
 COPY_SHARE = 0.8
 
@@ -27,8 +25,7 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float,
-                      least_pages: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float) -> DataFrame:
     """Per host with any: ``host`` and ``boilerplate``, the hashes of its boilerplate lines.
 
     A page counts once for a line it repeats, and pages with the same lines are one page. Blank lines are never boilerplate. A host has at
@@ -42,7 +39,7 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
     pages = pages.select("host", hashes.alias("lines")).distinct()
     counts = pages.select("host", F.explode("lines").alias("line")) \
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("shown_on")) \
-        .where(F.col("shown_on") >= least_pages)
+        .where(F.col("shown_on") > 1)
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")) \
         .withColumnRenamed("host", "total_host")
     common = counts.join(totals, F.col("host").eqNullSafe(F.col("total_host"))) \
@@ -51,16 +48,14 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                     ratio: float = BOILERPLATE_RATIO,
-                     least_pages: int = LEAST_PAGES) -> DataFrame:
+                     ratio: float = BOILERPLATE_RATIO) -> DataFrame:
     """``docs`` without boilerplate lines in ``text_col``; every row and column stays.
 
     Adds ``lines_dropped`` (replacing a column of that name). A text that consists almost wholly
     of boilerplate stays as it is, as it would be lost otherwise. A NULL text stays NULL; NULL hosts
     form one site. Rows that repeat count as one page. An empty table gives an empty result.
     """
-    found = written(boilerplate_lines(docs, host_col, text_col, ratio, least_pages),
-                    "boilerplate")
+    found = written(boilerplate_lines(docs, host_col, text_col, ratio), "boilerplate")
     site = found.select(F.col("host").alias("_site"), F.col("boilerplate").alias("_boilerplate"))
     joined = docs.drop("lines_dropped").join(site, F.col(host_col).eqNullSafe(F.col("_site")), "left")
     lines = lines_of(F.col(text_col))

@@ -85,6 +85,13 @@ def test_boilerplate_lines_go_only_where_they_are_common(spark):
     assert found[99].text == "menu\nown" and found[100].text is None
 
 
+def test_small_sites_lose_their_boilerplate_too(spark):
+    rows = [(10 * n + i, f"menu\nown page {i}", f"site {n}") for n in (1, 2, 3, 9) for i in range(n)]
+    found = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert found[10].text == "menu\nown page 0"
+    assert all(found[i].text == text.split("\n")[1] for i, text, _ in rows[1:])
+
+
 def test_copies_of_a_document_keep_their_lines(spark):
     story = [f"paragraph {n} of a long story" for n in range(12)]
     rows = [(i, f"menu\nown page {i}", "a") for i in range(30)] + [(100 + i, "\n".join(["menu", *story]), "a") for i in range(15)]
