@@ -1,11 +1,13 @@
 """Merkle-tree fingerprints of documents.
 
-A text is a tree: sections of eight paragraphs, paragraphs (lines), and blocks of 32 characters
-within a paragraph. Each level is hashed from the one below, so equal roots mean equal texts, and
-walking down the branches whose hashes differ leads to the edited paragraphs.
+A text is a tree: sections of eight paragraphs, and paragraphs (lines). Paragraphs are hashed from
+their text and each level above from the one below, all by SHA-256, so equal roots mean equal texts,
+and walking down the branches whose hashes differ leads to the edited paragraphs. Short hashes of the
+blocks of 32 characters within a paragraph tell how alike two texts are.
 
 The fingerprint is a string: ``root/section/section...``, where a section is
-``digest:paragraph.paragraph...`` and a paragraph is the 8-digit hashes of its blocks in a row.
+``digest:paragraph.paragraph...`` and a paragraph is ``digest-`` and the 8-digit hashes of its blocks
+in a row.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ def fingerprint(text: Column) -> Column:
 
     def paragraph(line: Column) -> Column:
         cut = F.regexp_extract_all(line, F.lit(blocks), F.lit(0))
-        return F.array_join(F.transform(cut, lambda b: F.substring(F.md5(b), 1, HASH_DIGITS)), "")
+        short = F.array_join(F.transform(cut, lambda b: F.substring(F.md5(b), 1, HASH_DIGITS)), "")
+        return F.concat(F.sha2(line, 256), F.lit("-"), short)
 
     paragraphs = F.transform(F.split(text, "\n"), paragraph)
     return _tree(paragraphs)
@@ -40,7 +43,7 @@ def _tree(paragraphs: Column) -> Column:
     def sections(leaves: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(leaves), F.lit(SECTION_PARAGRAPHS))
         bodies = F.transform(starts, lambda s: section(s, leaves))
-        return F.array_join(F.transform(bodies, lambda b: F.concat(F.md5(b), F.lit(":"), b)), "/")
+        return F.array_join(F.transform(bodies, lambda b: F.concat(F.sha2(b, 256), F.lit(":"), b)), "/")
 
     # One-element arrays bind a value to a name, so that it is computed once.
     body = F.transform(F.array(paragraphs), sections)
@@ -54,8 +57,8 @@ def root_of(print_: Column) -> Column:
 
 def block_hashes(print_: Column) -> Column:
     """The distinct block hashes of a fingerprint."""
-    sections = F.regexp_replace(F.regexp_replace(print_, "^[0-9a-f]+/", ""), "(^|/)[0-9a-f]+:", "/")
-    leaves = F.regexp_extract_all(sections, F.lit(rf"[0-9a-f]{{{HASH_DIGITS}}}"), F.lit(0))
+    blocks = F.regexp_replace(print_, "(^[0-9a-f]{64}/|[/.])([0-9a-f]{64}[:-])+", ".")
+    leaves = F.regexp_extract_all(blocks, F.lit(rf"[0-9a-f]{{{HASH_DIGITS}}}"), F.lit(0))
     return F.array_distinct(leaves)
 
 

@@ -210,6 +210,26 @@ def test_fingerprints(docs, plain):
     assert docs.limit(1).select(fingerprints.changed_paragraphs(old, new)).first()[0] == [8]
 
 
+def test_fingerprints_differ_where_short_block_hashes_agree(docs):
+    seen, number = {}, 0
+    while (short := hashlib.md5(str(number).encode()).hexdigest()[:8]) not in seen:
+        seen[short] = number
+        number += 1
+    old, new = (fingerprints.fingerprint(F.lit(f"same\n{n}")) for n in (seen[short], number))
+    row = docs.limit(1).select(
+        (fingerprints.root_of(old) == fingerprints.root_of(new)).alias("same"), fingerprints.changed_paragraphs(old, new).alias("changed"),
+        fingerprints.block_hashes(old).alias("old"), fingerprints.block_hashes(new).alias("new")).first()
+    assert not row.same and row.changed == [1]
+    assert row.old == row.new == [hashlib.md5(b"same").hexdigest()[:8], short]
+
+
+def test_block_hashes_of_long_paragraphs(docs):
+    lines = ["".join(chr(97 + (n * k) % 26) for k in range(32 * n)) for n in range(20)]
+    want = dict.fromkeys(hashlib.md5(t[k:k + 32].encode()).hexdigest()[:8] for t in lines for k in range(0, len(t), 32))
+    found = docs.limit(1).select(fingerprints.block_hashes(fingerprints.fingerprint(F.lit("\n".join(lines))))).first()[0]
+    assert found == list(want)
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("aeioustr", k=4)) for _ in range(200)]
