@@ -31,9 +31,17 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS_ONLY = re.compile(r"[^0-9]")
 SIGN = re.compile(r"[0-9@]")
 BLANK = re.compile(r"\s")
+# Digits that no letter follows, directly or behind punctuation, and what may part them from the group before.
+GROUP = r"([0-9]++)(?![().-]*[^\W\d]|[^\s\w().-]\w)"
+FIRST_GROUP = re.compile(GROUP)
+NEXT_GROUP = re.compile(r"[ ().-]{1,3}" + GROUP)
 
 # An identifier that isn't well-formed has a sign of one and this many digits, or an @.
 LEAST_DIGITS = 6
+# Groups of digits that follow each other are one number of up to this many digits ...
+MOST_DIGITS = 19
+# ... that ends with a group this long, which is a whole number without what comes next.
+LONG_GROUP = 10
 # Context is read from this many characters on each side.
 CONTEXT_CHARS = 60
 # A pattern counts from this many different known identifiers and this share of known ones.
@@ -77,8 +85,46 @@ def well_formed(text: str) -> list[Span]:
     return found
 
 
+def numbers_from(text: str, at: int, limit: int) -> list[tuple[int, int]]:
+    """The numbers in the run of digit groups that begins at ``at``.
+
+    A run with too many digits for one number is a row of numbers written alike, such as two phone
+    numbers, or else every word of it is a number."""
+    groups: list[tuple[int, int]] = []
+    match = FIRST_GROUP.match(text, at, limit)
+    while match:
+        groups.append(match.span(1))
+        match = NEXT_GROUP.match(text, match.end(), limit) if match.end() - match.start(1) < LONG_GROUP else None
+    sizes = [end - start for start, end in groups]
+    if sum(sizes) <= MOST_DIGITS:
+        return [(groups[0][0], groups[-1][1])] if groups else []
+    for n in range(1, min(len(groups) // 2, MOST_DIGITS) + 1):
+        if LEAST_DIGITS <= sum(sizes[:n]) <= MOST_DIGITS and len(groups) % n == 0 and sizes[n:] == sizes[:-n]:
+            return [(groups[i][0], groups[i + n - 1][1]) for i in range(0, len(groups), n)]
+    found = groups[:1]
+    for start, end in groups[1:]:
+        if " " in text[found[-1][1]:start]:
+            found.append((start, end))
+        else:
+            found[-1] = found[-1][0], end
+    return found
+
+
+def without_punctuation(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without punctuation around it, but with both brackets of a pair."""
+    core = text[start:end].strip("\"'.,;:!?()[]{}<>")
+    start = text.index(core, start)
+    end = start + len(core)
+    if 0 <= core.find(")") and "(" not in core[:core.find(")")] and text[max(0, start - 1):start] == "(":
+        start -= 1
+    if 0 <= core.rfind("(") and ")" not in core[core.rfind("("):] and text[end:end + 1] == ")":
+        end += 1
+    return start, end
+
+
 def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
-    """Words with enough digits or an @ that touch no known entity, without punctuation around."""
+    """Words and numbers in groups with enough digits or an @ that touch no known entity, without
+    punctuation around."""
     taken = sorted((start, end) for _, start, end in known)
     at, place = SIGN.search(text), 0
     while at:
@@ -87,15 +133,21 @@ def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]
             start -= 1
         blank = BLANK.search(text, at.end())
         end = blank.start() if blank else len(text)
-        word = text[start:end]
         while place < len(taken) and taken[place][1] <= start:
             place += 1
-        if (place == len(taken) or taken[place][0] >= end) and \
-                ("@" in word or len(DIGITS_ONLY.sub("", word)) >= LEAST_DIGITS):
-            core = word.strip("\"'.,;:!?()[]{}<>")
-            if core:
-                start += word.index(core)
-                yield start, start + len(core)
+        limit = taken[place][0] if place < len(taken) else len(text)
+        if limit >= end:
+            spans = [(start, end)]
+            if not any(c.isalnum() for c in text[start:at.start()]):
+                numbers = numbers_from(text, at.start(), limit)
+                if numbers and numbers[-1][1] > end:
+                    spans = [(start, numbers[0][1]), *numbers[1:]]
+                    blank = BLANK.search(text, numbers[-1][1], limit)
+                    end = blank.start() if blank else limit
+                    spans[-1] = spans[-1][0], end
+            for a, b in spans:
+                if "@" in text[a:b] or len(DIGITS_ONLY.sub("", text[a:b])) >= LEAST_DIGITS:
+                    yield without_punctuation(text, a, b)
         at = SIGN.search(text, end)
 
 

@@ -184,6 +184,18 @@ def test_context_finds_malformed_numbers(spark):
     assert not found[51].found and not found[52].base
 
 
+@pytest.mark.parametrize("text, want", [
+    # Made-up numbers.
+    ("call 515 555 0199 today", ["515 555 0199"]), ("(020 7946 0958), or", ["020 7946 0958"]),
+    ("card 4111 1111 1111 1112.", ["4111 1111 1111 1112"]), ("at (515) 555-0199!", ["(515) 555-0199"]),
+    ("515 555 0199 515 555 0123", ["515 555 0199", "515 555 0123"]), ("5155550199 24 hours", ["5155550199"]),
+    ("515 555 0199 3pm, id AB123-456 x", ["515 555 0199", "AB123-456"]), ("in 12 of 345 cases", []),
+    ("123456 1234567 12345678 1", ["123456", "1234567", "12345678"]), ("515 555 0199 +1 515 555 0100", ["515 555 0199"]),
+    ("me@host 515 555\n0199", ["me@host", "515 555"])])
+def test_numbers_in_groups_are_one_identifier(text, want):
+    assert [text[a:b] for a, b in personal_data.other_identifiers(text, personal_data.well_formed(text))] == want
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(0, 40)), rng.choice(["a", "a", "a", "b", None])) for i in range(900)]
