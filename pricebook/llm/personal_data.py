@@ -3,7 +3,7 @@
 Emails, IP addresses, card and phone numbers that are written as usual are the seeds. The words
 around them are lexical patterns. Patterns and the identifiers they surround form a graph, which is
 scored in rounds: a pattern is as good as the share of its identifiers that are known, and an
-identifier is as good as the patterns around it. What good patterns surround is reported too, such as
+identifier is as good as the patterns around it. Identifiers found so lead to further patterns. What good patterns surround is reported too, such as
 a number that always stands where phone numbers stand.
 """
 
@@ -47,7 +47,6 @@ CONTEXT_CHARS = 60
 # A pattern counts from this many different known identifiers and this share of known ones.
 LEAST_SUPPORT = 5
 LEAST_CONFIDENCE = 0.8
-ROUNDS = 3
 
 Span = tuple[int, int, int]
 
@@ -190,32 +189,31 @@ def score_graph(mentions: DataFrame) -> DataFrame:
     """``identifier`` and ``kind`` of the identifiers that good patterns surround.
 
     Each round scores every pattern by the mean score of its different identifiers and every open
-    identifier by its best patterns (one minus the product of their doubts). Hot patterns and
+    identifier by its best patterns (one minus the product of their doubts). Identifiers found in one
+    round count towards the patterns of the next, until a round finds no more. Hot patterns and
     identifiers are summed where their rows are before they are shuffled.
     """
     links = written(mentions.select(F.explode("mentions").alias("m"))
-                    .select("m.identifier", "m.kind", F.explode("m.patterns").alias("pattern")).distinct(), "links")
-    seeds = links.where("kind IS NOT NULL").select("identifier", "kind").distinct().withColumn("score", F.lit(1.0))
-    # Only patterns around enough seeds can ever count, and only their links matter.
-    strong = links.where("kind IS NOT NULL").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds")) \
-        .where(F.col("seeds") >= LEAST_SUPPORT).select("pattern").distinct()
-    graph = written(links.join(strong, "pattern"), "pattern-graph")
-    sizes = graph.groupBy("pattern").agg(F.count(F.lit(1)).alias("identifiers"))
-    unknown = graph.where("kind IS NULL").select("identifier", "pattern")
-    found = None
-    known = seeds
-    for _ in range(ROUNDS if not unknown.isEmpty() else 0):
-        sums = graph.select("identifier", "pattern").join(known, "identifier") \
-            .groupBy("pattern", "kind").agg(F.sum("score").alias("total"))
-        good = sums.join(sizes, "pattern").withColumn("confidence", F.col("total") / F.col("identifiers")) \
-            .where(F.col("confidence") >= LEAST_CONFIDENCE)
+                    .select("m.identifier", "m.kind", F.explode("m.patterns").alias("pattern"))
+                    .groupBy("identifier", "pattern").agg(F.max("kind").alias("form"), F.max(F.col("kind").isNull()).alias("open")), "links")
+    seeds = links.where("form IS NOT NULL").select("identifier", F.col("form").alias("kind")).distinct().withColumn("score", F.lit(1.0))
+    # A pattern around fewer identifiers than the support can never count.
+    sizes = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("identifiers")).where(F.col("identifiers") >= LEAST_SUPPORT)
+    graph = written(links.join(sizes, "pattern"), "pattern-graph")
+    unknown = graph.where("open").select("identifier", "pattern")
+    known, before = seeds, 0
+    while True:
+        sums = graph.select("identifier", "pattern", "identifiers").join(known, "identifier").groupBy("pattern", "kind") \
+            .agg(F.sum("score").alias("total"), F.count(F.lit(1)).alias("support"), F.first("identifiers").alias("identifiers"))
+        good = sums.withColumn("confidence", F.col("total") / F.col("identifiers")) \
+            .where((F.col("support") >= LEAST_SUPPORT) & (F.col("confidence") >= LEAST_CONFIDENCE))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6)))))
         scored = unknown.join(good, "pattern").groupBy("identifier", "kind").agg((1 - doubt).alias("score"))
         found = written(scored.where(F.col("score") >= LEAST_CONFIDENCE), "found-identifiers")
-        known = seeds.unionByName(found)
-    if found is None:
-        return seeds.where("false").select("identifier", "kind")
-    return found.groupBy("identifier").agg(F.max_by("kind", "score").alias("kind"))
+        count = found.count()
+        if count <= before:
+            return found.groupBy("identifier").agg(F.max_by("kind", "score").alias("kind"))
+        known, before = seeds.unionByName(found).groupBy("identifier", "kind").agg(F.max("score").alias("score")), count
 
 
 def spans_text(spans: Column) -> Column:

@@ -184,6 +184,19 @@ def test_context_finds_malformed_numbers(spark):
     assert not found[51].found and not found[52].base
 
 
+def test_found_numbers_teach_further_contexts(spark):
+    # Made-up numbers: well-formed ones teach "call me", numbers found there teach "fax to", and those "wire us".
+    rows = [f"please call me +1 515 555 {i:04d} today" for i in range(140)]
+    for i in range(28):
+        rows += [f"please call me 51555502{i:02d} today", f"or fax to 51555502{i:02d} instead"]
+    for i in range(5):
+        rows += [f"or fax to 51555503{i:02d} instead", f"else wire us 51555503{i:02d} now"]
+    rows += ["else wire us 5155550999 now", "order number 5155550123 shipped"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = by_id(personal_data.find_personal_data(df))
+    assert [rows[i] for i in found if not found[i].base and not found[i].found] == rows[-1:]
+
+
 @pytest.mark.parametrize("text, want", [
     # Made-up numbers.
     ("call 515 555 0199 today", ["515 555 0199"]), ("(020 7946 0958), or", ["020 7946 0958"]),
