@@ -5,6 +5,9 @@ words. Every window contains an anchor, the 20-word run with the least hash in i
 have equal anchors. Anchors found in one document only are dropped. The words around each of the
 others go to the shard of their anchor, which builds a compressed full-text index over them and
 searches it for all windows of the documents that pass by.
+
+An anchor in very many documents is spread over several shards. Each lists its different windows with
+their least document, these lists are merged, and every shard looks its windows up in the merged ones.
 """
 
 from __future__ import annotations
@@ -14,18 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm.arrow import slices, whole_groups
-from pricebook.llm.hashing import runs_of, word_hashes
+from pricebook.llm.hashing import mixed, runs_of, word_hashes
 from pricebook.llm.tables import read_documents, whole_text, written
 from pricebook.llm.word_index import WordIndex
 
 WINDOW = 50
 ANCHOR = 20
 REACH = WINDOW - ANCHOR
-# Stretches of words that one index holds, unless one anchor has more.
+# Stretches of words that one index holds, and documents per shard of an anchor that has more.
 INDEX_ROWS = 2000
 # Windows that begin in one stretch at most; longer ones are cut into overlapping pieces.
 PIECE = 500
@@ -77,46 +81,113 @@ def summarize(docs: DataFrame) -> DataFrame:
 
 
 def surroundings(docs: DataFrame) -> DataFrame:
-    """The words around each anchor in ``shared``: ``anchor``, ``id``, ``start`` and 32-bit ``words``."""
+    """The words around each anchor in ``shared``: ``shard``, ``id``, ``start`` and 32-bit ``words``.
+
+    ``shards`` tells over how many shards each anchor is spread. ``anchor`` is NULL if it has only one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, borders = word_hashes(part.column("text"))
-            rows: dict[str, list] = {"anchor": [], "id": [], "start": [], "words": []}
-            for id_, shared, a, b in zip(part.column("id").to_pylist(), part.column("shared").to_pylist(), borders[:-1], borders[1:]):
+            rows: dict[str, list] = {"shard": [], "anchor": [], "id": [], "start": [], "words": []}
+            for id_, shared, shards, a, b in zip(*(part.column(c).to_pylist() for c in ("id", "shared", "shards")), borders[:-1], borders[1:]):
+                spread = dict(zip(shared, shards))
+                salt = int(mixed(np.array([id_], np.int64).view(np.uint64))[0])
                 values, places = anchors(hashes[a:b])
                 wanted = np.isin(values.view(np.int64), np.array(shared, np.int64))
                 short = (hashes[a:b] >> np.uint64(32)).astype("<u4")
                 for value, start, end in stretches_around(values[wanted].view(np.int64), places[wanted], b - a):
-                    rows["anchor"].append(value)
+                    crowded = spread[value] > 1
+                    rows["shard"].append(hash((value, salt % spread[value])) if crowded else value)
+                    rows["anchor"].append(value if crowded else None)
                     rows["id"].append(id_)
                     rows["start"].append(start)
                     rows["words"].append(short[start:end].tobytes())
             yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
-                [("anchor", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("words", pa.binary())]))
+                [("shard", pa.int64()), ("anchor", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("words", pa.binary())]))
+
+    return docs.mapInArrow(run, "shard long, anchor long, id long, start long, words binary")
+
 
-    return docs.mapInArrow(run, "anchor long, id long, start long, words binary")
+def stretches_of(rows: np.ndarray, offsets: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Neighbouring windows, given by row and offset, as stretches of words."""
+    order = np.lexsort((offsets, rows))
+    rows, offsets = rows[order], offsets[order]
+    first = np.ones(len(rows), bool)
+    first[1:] = (rows[1:] != rows[:-1]) | (offsets[1:] != offsets[:-1] + 1)
+    last = np.append(first[1:], True)[:len(first)]
+    return {"id": ids[rows[first]], "start": starts[rows[first]] + offsets[first],
+            "end": starts[rows[last]] + offsets[last] + WINDOW}
 
 
 def repeated_stretches(around: DataFrame) -> DataFrame:
-    """``id``, ``start`` and ``end`` of stretches of words covered by windows of earlier documents."""
+    """``id``, ``start`` and ``end`` of stretches of words covered by windows of earlier documents.
+
+    Rows of anchors with several shards are passed on with their ``words``, for ``crowded_stretches``."""
+    schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
+                        ("shard", pa.int64()), ("anchor", pa.int64()), ("words", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", INDEX_ROWS):
+        for table in whole_groups(batches, "shard", INDEX_ROWS):
+            crowded = pc.is_valid(table.column("anchor"))
+            for batch in table.filter(crowded).to_batches():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(batch), f.type) if f.name == "end" else batch.column(f.name) for f in schema], schema=schema)
+            table = table.filter(pc.invert(crowded))
+            if not len(table):
+                continue
             ids, starts = table.column("id").to_numpy(), table.column("start").to_numpy()
             parts = table.column("words").to_pylist()
             borders = np.cumsum([0] + [len(p) // 4 for p in parts])
             index = WordIndex(np.frombuffer(b"".join(parts), "<u4"), borders, ids, WINDOW)
-            rows, offsets = index.earlier_windows()
-            if not len(rows):
+            found = stretches_of(*index.earlier_windows(), ids, starts)
+            nothing = [None] * len(found["id"])
+            yield pa.RecordBatch.from_pydict(found | {"shard": nothing, "anchor": nothing, "words": nothing}, schema=schema)
+
+    return around.repartition("shard").sortWithinPartitions("shard") \
+        .mapInArrow(run, "id long, start long, end long, shard long, anchor long, words binary")
+
+
+def windows_in(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row and offset of every window in rows of 32-bit words."""
+    hashes = [runs_of(mixed(np.frombuffer(p, "<u4").astype(np.uint64)), WINDOW).view(np.int64) for p in parts]
+    sizes = [len(h) for h in hashes]
+    return np.concatenate(hashes), np.repeat(np.arange(len(parts)), sizes), np.concatenate([np.arange(n) for n in sizes])
+
+
+def crowded_stretches(crowded: DataFrame) -> DataFrame:
+    """Like ``repeated_stretches``, for the rows of anchors with several shards."""
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "words"):
+            windows, rows, _ = windows_in(part.column("words").to_pylist())
+            table = pa.table({"window": windows} | {c: part.column(c).to_numpy()[rows] for c in ("anchor", "shard", "id")})
+            least = table.group_by(["anchor", "shard", "window"]).aggregate([("id", "min"), ("id", "max")])
+            yield from least.select(["anchor", "shard", "window", "id_min", "id_max"]).rename_columns(
+                ["anchor", "shard", "window", "low", "high"]).to_batches()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "shard"):
+            merged = pc.is_null(table.column("words"))
+            known, table = table.filter(merged), table.filter(pc.invert(merged))
+            if not len(known) or not len(table):
                 continue
-            order = np.lexsort((offsets, rows))
-            rows, offsets = rows[order], offsets[order]
-            first = np.r_[True, (rows[1:] != rows[:-1]) | (offsets[1:] != offsets[:-1] + 1)]
-            last = np.r_[first[1:], True]
-            yield pa.RecordBatch.from_pydict({
-                "id": ids[rows[first]], "start": starts[rows[first]] + offsets[first],
-                "end": starts[rows[last]] + offsets[last] + WINDOW})
-
-    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "id long, start long, end long")
+            windows, least = known.column("start").to_numpy(), known.column("id").to_numpy()
+            order = np.lexsort((least, windows))
+            windows, least = windows[order], least[order]
+            for part in slices(table.to_batches(), "words"):
+                ids, starts = part.column("id").to_numpy(), part.column("start").to_numpy()
+                hashes, rows, offsets = windows_in(part.column("words").to_pylist())
+                at = np.minimum(np.searchsorted(windows, hashes), len(windows) - 1)
+                hit = (windows[at] == hashes) & (least[at] < ids[rows])
+                yield pa.RecordBatch.from_pydict(stretches_of(rows[hit], offsets[hit], ids, starts))
+
+    own = written(crowded.select("anchor", "shard", "id", "words").mapInArrow(
+        owners, "anchor long, shard long, window long, low long, high long")
+        .groupBy("anchor", "shard", "window").agg(F.min("low").alias("low"), F.max("high").alias("high")), "window-owners")
+    least = own.groupBy("anchor", "window").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
+    # A shard gets only the windows that one of its documents has after another document.
+    merged = own.join(least, ["anchor", "window"]).where("least < high") \
+        .select("shard", F.col("least").alias("id"), F.col("window").alias("start"), F.lit(None).cast("binary").alias("words"))
+    return crowded.select("shard", "id", "start", "words").unionByName(merged) \
+        .repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "id long, start long, end long")
 
 
 def cut_out(docs: DataFrame) -> DataFrame:
@@ -152,11 +223,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     first = written(summary.groupBy("sha256").agg(F.min("id").alias("first")), "first-copies")
     known = summary.join(first, "sha256")
     originals = known.where(F.col("id") == F.col("first")).select("id", F.explode("anchors").alias("anchor")).distinct()
-    shared = originals.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    marked = originals.join(shared.select("anchor"), "anchor").groupBy(F.col("id").alias("marked")) \
-        .agg(F.collect_list("anchor").alias("shared"))
-    around = surroundings(texts.join(marked, F.col("id") == F.col("marked")).select("id", "text", "shared"))
-    stretches = written(repeated_stretches(around), "stretches").groupBy(F.col("id").alias("cut")) \
+    shared = originals.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("holders")) \
+        .where("low < high").select("anchor", F.ceil(F.col("holders") / INDEX_ROWS).cast("long").alias("shards"))
+    marked = originals.join(shared, "anchor").groupBy(F.col("id").alias("marked")) \
+        .agg(F.collect_list(F.struct("anchor", "shards")).alias("shared"))
+    around = surroundings(texts.join(marked, F.col("id") == F.col("marked"))
+                          .select("id", "text", F.col("shared.anchor").alias("shared"), F.col("shared.shards").alias("shards")))
+    found = written(repeated_stretches(around), "stretches")
+    spans, crowded = found.where("words IS NULL").select("id", "start", "end"), found.where("words IS NOT NULL")
+    if not crowded.isEmpty():
+        spans = spans.unionByName(written(crowded_stretches(crowded), "crowded-stretches"))
+    stretches = spans.groupBy(F.col("id").alias("cut")) \
         .agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
     cut = cut_out(texts.join(stretches, F.col("id") == F.col("cut")).select("id", "text", "stretches")) \
         .select(F.col("id").alias("cut"), "n_removed", F.sha2("kept", 256).alias("kept_sha256")).distinct()

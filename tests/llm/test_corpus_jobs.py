@@ -134,10 +134,28 @@ def check_passages(docs, plain):
         assert tuple(found[i]) == (i, len(own), sum(covered), sha(kept)), i
 
 
-def test_repeated_passages(docs, plain):
+@pytest.mark.parametrize("rows", [2000, 2])
+def test_repeated_passages(monkeypatch, docs, plain, rows):
+    monkeypatch.setattr(passages, "INDEX_ROWS", rows)
     check_passages(docs, plain)
 
 
+def test_a_passage_in_many_documents_is_spread(monkeypatch, spark):
+    rng, sizes = random.Random(9), []
+    shared = words(rng, 70)
+    plain = {i: " ".join(words(rng, 20) + shared[i % 3:] + words(rng, 20)) for i in range(200)}
+    search = passages.repeated_stretches
+
+    def watched(around):
+        sizes.append(around.groupBy(around.columns[0]).count().agg(F.max("count")).first()[0])
+        return search(around)
+
+    monkeypatch.setattr(passages, "INDEX_ROWS", 20)
+    monkeypatch.setattr(passages, "repeated_stretches", watched)
+    check_passages(spark.createDataFrame(list(plain.items()), "doc_id long, text string"), plain)
+    assert sizes[0] < 50
+
+
 def test_passages_of_texts_that_repeat_themselves(spark):
     rng = random.Random(8)
     plain = {}
