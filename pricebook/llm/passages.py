@@ -191,27 +191,29 @@ def crowded_stretches(crowded: DataFrame) -> DataFrame:
 
 
 def cut_out(docs: DataFrame) -> DataFrame:
-    """The words of ``text`` outside ``stretches``: ``n_removed`` and ``kept``, joined by one blank."""
+    """The words of ``text`` outside ``stretches``: ``n_words``, ``n_removed`` and ``kept``, joined by one blank."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            removed, kept = [], []
+            counts, removed, kept = [], [], []
             for text, stretches in zip(part.column("text").to_pylist(), part.column("stretches").to_pylist()):
                 words = text.encode().split()
-                change = np.zeros(len(words) + 1, np.int64)
-                for stretch in stretches:
-                    change[stretch["start"]] += 1
-                    change[stretch["end"]] -= 1
-                left = np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()
-                removed.append(len(words) - len(left))
-                kept.append(b" ".join([words[i] for i in left]).decode())
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                             ["id", "n_removed", "kept"])
+                counts.append(len(words))
+                if stretches:
+                    change = np.zeros(len(words) + 1, np.int64)
+                    for stretch in stretches:
+                        change[min(stretch["start"], len(words))] += 1
+                        change[min(stretch["end"], len(words))] -= 1
+                    words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
+                removed.append(counts[-1] - len(words))
+                kept.append(b" ".join(words).decode())
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+                                              pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    return docs.mapInArrow(run, "id long, n_removed long, kept string")
+    return docs.mapInArrow(run, "id long, n_words long, n_removed long, kept string")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: its id, ``n_words``, ``n_removed`` and ``kept_sha256`` of the words that stay.
+    """Per document: its id, ``n_words``, ``n_removed`` and ``kept``, the words that stay, joined by one blank.
 
     Windows are judged on the texts as given. A NULL text has no words; texts under 50 words stay whole.
     Ids should be unique; rows that repeat an id don't remove each other's words. An empty table gives
@@ -233,17 +235,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans, crowded = found.where("words IS NULL").select("id", "start", "end"), found.where("words IS NOT NULL")
     if not crowded.isEmpty():
         spans = spans.unionByName(written(crowded_stretches(crowded), "crowded-stretches"))
-    stretches = spans.groupBy(F.col("id").alias("cut")) \
+    copies = known.where((F.col("id") > F.col("first")) & (F.col("n_words") >= WINDOW)) \
+        .select("id", F.lit(0).cast("long").alias("start"), F.col("n_words").alias("end"))
+    stretches = spans.unionByName(copies).groupBy(F.col("id").alias("cut")) \
         .agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
-    cut = cut_out(texts.join(stretches, F.col("id") == F.col("cut")).select("id", "text", "stretches")) \
-        .select(F.col("id").alias("cut"), "n_removed", F.sha2("kept", 256).alias("kept_sha256")).distinct()
-    copy = (F.col("id") > F.col("first")) & (F.col("n_words") >= WINDOW)
-    return known.join(cut, F.col("id") == F.col("cut"), "left").select(
-        F.col("id").alias(id_col), "n_words",
-        F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"))
+    return cut_out(texts.join(stretches, F.col("id") == F.col("cut"), "left").select("id", "text", "stretches")) \
+        .withColumnRenamed("id", id_col)
 
 
 def passages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Remove from all documents under ``root`` the 50-word passages that earlier ones have."""
-    return remove_repeated_passages(read_documents(spark, root))
+    """Remove from all documents under ``root`` the 50-word passages that earlier ones have, and give
+    the digest of what stays."""
+    return remove_repeated_passages(read_documents(spark, root)) \
+        .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

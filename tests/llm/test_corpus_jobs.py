@@ -131,7 +131,7 @@ def check_passages(docs, plain):
             if first.setdefault(tuple(own[at:at + 50]), i) < i:
                 covered[at:at + 50] = [True] * 50
         kept = b" ".join(w for w, c in zip(own, covered) if not c).decode()
-        assert tuple(found[i]) == (i, len(own), sum(covered), sha(kept)), i
+        assert tuple(found[i]) == (i, len(own), sum(covered), kept), i
 
 
 @pytest.mark.parametrize("rows", [2000, 2])
