@@ -25,18 +25,13 @@ from tokenizers import Tokenizer
 
 from pricebook.llm.arrow import Remembered, slices
 from pricebook.llm.pieces import read_model
-from pricebook.llm.tables import read_documents, whole_text, written
+from pricebook.llm.tables import open_store, read_documents, whole_text, written
 from pricebook.session import new_work_dir
 
 WORDS_PER_CALL = 2048
 JOINED_STOP = re.compile(rb"[^a-z0-9 \t-\r][.,]")
 
 
-def open_store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's URI and the path in it."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
-
-
 class WordEncoder:
     """Encodes single words with a tokenizer that drops blanks and marks the ends of words.
 
