@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_matches_sql, duck_for
+from comparing import assert_matches_sql, duck_for
 from pricebook.plans import changes, reference_sql
 from pricebook.sources.schemas import CARD_SETS, CARDS, GRADED_SALES, PRICE_HISTORY
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalized_rows
+from comparing import normalized_rows
 from pricebook.functions.dates import utc_date
 from pricebook.plans import catalog, changes, collectors, portfolio, portfolio_log, sales
 from pricebook.sources.tables import read_table

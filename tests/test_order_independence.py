@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalized_rows
+from comparing import normalized_rows
 from pricebook.plans import changes, ingest, portfolio
 from pricebook.sources.tables import read_table
 

@@ -10,7 +10,7 @@ import pkgutil
 import pytest
 
 import pricebook.plans
-from conftest import assert_matches_sql, duck_for
+from comparing import assert_matches_sql, duck_for
 from pricebook.plans import reference_sql, reference_sql_names
 
 

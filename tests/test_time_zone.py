@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import normalized_rows
+from comparing import normalized_rows
 from pricebook.plans import changes, ingest
 
 
