@@ -14,7 +14,8 @@ backslashes there gets one more, so nothing is lost.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -38,26 +39,31 @@ def restored(text: str) -> str:
     return ESCAPED.sub(r"\1\2\3", text)
 
 
+def union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """For messages (tree, id, parent, score), how far each is from its root and the sum of scores on
     the way; and for n = 0, 1, ... the message 2**n steps above each that has one.
 
     Messages in or below a circle of replies reach no root and are left out.
     """
-    known = messages.select("tree", F.col("id").alias("up"))
-    reach = messages.select("tree", "id", F.col("parent").alias("up"), F.lit(1).cast("long").alias("steps"), "score") \
-        .join(known.withColumn("known", F.lit(True)), ["tree", "up"], "left") \
-        .select("tree", "id", F.when(F.col("known"), F.col("up")).alias("up"), "steps", "score")
-    reach, levels = written(reach, "replies"), []
-    most = reach.count()
-    while 2 ** len(levels) <= most and not reach.where("up IS NOT NULL").isEmpty():
-        levels.append(reach.where("up IS NOT NULL").select("tree", "id", "up"))
-        above = reach.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"),
-                             F.col("score").alias("added"))
-        reach = written(reach.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score")), "replies")
-    return reach.where("up IS NULL").drop("up"), levels
+    known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("known"))
+    first = written(messages.join(known, ["tree", "parent"], "left").select(
+        "tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).cast("long").alias("steps"), "score"), "replies")
+    most, levels = first.count(), []
+    reached, climbing = [first.where("up IS NULL")], first.where("up IS NOT NULL")
+    while 2 ** len(levels) <= most and not climbing.isEmpty():
+        levels.append(climbing.select("tree", "id", "up"))
+        above = union([*reached, climbing]).select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
+                                                   F.col("steps").alias("more"), F.col("score").alias("added"))
+        higher = written(climbing.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"),
+            (F.col("score") + F.col("added")).alias("score")), "replies")
+        reached.append(higher.where("up IS NULL"))
+        climbing = higher.where("up IS NOT NULL")
+    return union(reached).drop("up"), levels
 
 
 def best_paths(messages: DataFrame, branches: int) -> DataFrame:
@@ -69,12 +75,12 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     answered = messages.select("tree", F.col("parent").alias("id")).where("id IS NOT NULL").distinct()
     ends = reached.join(answered, ["tree", "id"], "left_anti")
     ranked = rank_within(ends, ["tree"], [(F.col("score") / F.col("steps")).desc(), F.col("id")], "branch")
-    path = ranked.where(F.col("branch") <= branches).select("tree", "branch", "steps", "id")
+    parts = [written(ranked.where(F.col("branch") <= branches).select("tree", "branch", "steps", "id"), "paths")]
     for n in reversed(range(len(levels))):
-        above = path.join(levels[n], ["tree", "id"]).select("tree", "branch", (F.col("steps") - 2 ** n).alias("steps"),
-                                                           F.col("up").alias("id"))
-        path = written(path.unionByName(above), "paths")
-    return path
+        below = union(parts).where(F.col("steps") > 2 ** n)
+        parts.append(written(below.join(levels[n], ["tree", "id"]).select(
+            "tree", "branch", (F.col("steps") - 2 ** n).alias("steps"), F.col("up").alias("id")), "paths"))
+    return union(parts)
 
 
 def format_reply_trees(messages: DataFrame, tree_col: str = "tree_id", id_col: str = "message_id",
