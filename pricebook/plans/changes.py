@@ -26,6 +26,7 @@ from pricebook.functions.dates import HORIZONS, date_back, micros_back, utc_date
 from pricebook.functions.money import percent_change, price_change
 from pricebook.functions.order import time_then_id, time_then_price
 from pricebook.operators import skew
+from pricebook.operators.asof import last_values
 from pricebook.operators.lookups import known_items
 from pricebook.sources.tables import read_table
 
@@ -307,6 +308,23 @@ def graded_price_changes(sales: DataFrame, cards: DataFrame, sets: DataFrame) ->
         F.col("price"), utc_date(F.col("prev_sold_date")), utc_date(F.col("sold_date")), True))
 
 
+def graded_price_trail(sales: DataFrame, rows_per_slice: int = skew.MIN_ROWS_PER_SPLIT) -> DataFrame:
+    """Every priced graded sale next to the price before it and at each look-back horizon.
+
+    The rules are those of the graded change table, applied to each sale instead of a key's latest
+    one, so a card's movement can be followed over its whole past. Sales scraped again count.
+    """
+    priced = sales.where(F.col("price").isNotNull()).select("id", *GRADED_KEYS, "price", "sold_date")
+    sold = F.col("sold_date")
+    looked = last_values(priced, GRADED_KEYS, F.unix_micros(sold), "id", "price",
+                         upto={f"previous_price_{label}": micros_back(sold, d, m) for label, d, m in HORIZONS},
+                         before={"previous_price": F.unix_micros(sold)}, rows_per_slice=rows_per_slice)
+    found = [("previous_price", "percentage_change")] + [
+        (f"previous_price_{label}", f"percentage_change_{label}") for label, _, _ in HORIZONS]
+    return looked.select(*priced.columns, *[c for price, change in found for c in (
+        F.col(price), percent_change(F.col("price"), F.col(price), True).alias(change))])
+
+
 # --------------------------------------------------------------------------- jobs on tables
 
 def latest_price_day_job(spark: SparkSession, root: str, table: str = "price_history") -> DataFrame:
@@ -357,3 +375,7 @@ def graded_price_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return graded_price_changes(read_table(spark, root, "graded_sales"),
                                 read_table(spark, root, "cards"),
                                 read_table(spark, root, "card_sets"))
+
+
+def graded_price_trail_job(spark: SparkSession, root: str) -> DataFrame:
+    return graded_price_trail(read_table(spark, root, "graded_sales"))
