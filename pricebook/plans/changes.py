@@ -112,8 +112,9 @@ def daily_lookups(history: DataFrame, keys: Sequence[str], latest: dt.date,
                          *[F.when(complete, F.col(c)).alias(c) for c in masked])
 
 
-def _change_columns(cur: Column, previous_label: Column, latest_label: Column,
-                    positive_only: bool) -> list[Column]:
+def change_columns(cur: Column, previous_label: Column, latest_label: Column,
+                   positive_only: bool) -> list[Column]:
+    """The columns of a change table from the current price and the look-ups beside it."""
     prev = F.col("previous_price")
     cols = [cur.alias("current_price"), prev.alias("previous_price"),
             percent_change(cur, prev, positive_only).alias("percentage_change"),
@@ -144,7 +145,7 @@ def daily_price_changes(history: DataFrame, items: DataFrame, keys: Sequence[str
     looked = daily_lookups(history, keys, latest, tolerance_days)
     looked = looked.join(items.select(keys[0]), keys[0], "left_semi")
     L = F.lit(latest).cast("date")
-    return looked.select(*keys, *_change_columns(F.col("current_price"),
+    return looked.select(*keys, *change_columns(F.col("current_price"),
                                                  F.date_sub(L, previous_label_days), L, False))
 
 
@@ -304,7 +305,7 @@ def graded_price_changes(sales: DataFrame, cards: DataFrame, sets: DataFrame) ->
     looked = graded_lookups(known).withColumnsRenamed(
         {"prev_price": "previous_price",
          **{f"price_{label}": f"previous_price_{label}" for label, _, _ in HORIZONS}})
-    return looked.select(*GRADED_KEYS, *_change_columns(
+    return looked.select(*GRADED_KEYS, *change_columns(
         F.col("price"), utc_date(F.col("prev_sold_date")), utc_date(F.col("sold_date")), True))
 
 

@@ -20,7 +20,7 @@ from pricebook.functions.dates import utc_date
 from pricebook.operators.merge import append_if_absent, new_rows
 from pricebook.plans import audit, catalog, changes, ingest, portfolio
 from pricebook.session import new_work_dir
-from pricebook.sources.tables import read_table
+from pricebook.sources.tables import path_exists, read_table
 from pricebook.streaming import fx
 
 SUMMARY_SCHEMA = "step string, output string, rows bigint, status string, detail string"
@@ -36,10 +36,7 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, self.path(name))
 
     def history(self, name: str) -> DataFrame:
         """Input history plus every row this warehouse appended to it."""
@@ -164,7 +161,8 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
 
     def change_table(name: str, build: Callable[[], DataFrame], check: Callable[[DataFrame], DataFrame]):
         def run_step():
-            result = build()
+            # Computed once: the audit and the published table read what is written here.
+            result = wh.publish(f"{name}_staged", build(), run)
             report = check(result)
             if audit.all_complete(report):
                 published[name] = wh.publish(name, result, run)

@@ -17,6 +17,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read table ``name`` under ``root``; ``columns`` projects it at the scan."""
