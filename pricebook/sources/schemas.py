@@ -178,4 +178,5 @@ TABLES = {
     "sealed_txns": SEALED_TXNS,
     "events": EVENTS,
     "pages": PAGES,
+    "site_pages": PAGES,
 }
