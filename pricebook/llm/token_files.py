@@ -29,7 +29,10 @@ from pricebook.llm.tables import open_store, read_documents, whole_text, written
 from pricebook.session import new_work_dir
 
 WORDS_PER_CALL = 2048
-JOINED_STOP = re.compile(rb"[^a-z0-9 \t-\r][.,]")
+# Letters and digits behind which the tokenizer surely cuts a full stop or comma off.
+LETTERS = "A-Za-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+JOINED_STOP = re.compile(rf"[.,](?<=[^{LETTERS} \t-\r].)")
+CUT_STOP = re.compile(rf"[.,](?<=[{LETTERS}].)")
 
 
 class WordEncoder:
@@ -53,25 +56,23 @@ class WordEncoder:
         self.ignores_case = '"Lowercase"' in json.dumps(rules["normalizer"])
 
     def _ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def words_of(self, text: str) -> list[bytes]:
         """The words of a text; lower-cased in A-Z where that can't change their ids.
 
-        Full stops and commas are cut off the words if each stands behind a letter, digit or blank,
-        since the tokenizer cuts there too."""
-        data = text.encode()
+        Full stops and commas behind a letter or digit are cut off, since the tokenizer cuts there too."""
         if self.ignores_case and not any(s[:2] in text for s in self.special):
-            data = data.lower()
-            if not JOINED_STOP.search(data):
-                data = data.replace(b".", b" .").replace(b",", b" ,")
-        return data.split()
+            if JOINED_STOP.search(text):
+                return CUT_STOP.sub(r" \g<0>", text).encode().lower().split()
+            return text.encode().lower().replace(b".", b" .").replace(b",", b" ,").split()
+        return text.encode().split()
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as a run of integers of the vocabulary's width.
 
         Words of letters only, also with a full stop or comma behind them, go to the library many
-        at a time and are told apart by their word ends. All others go one by one.
+        at a time and are told apart by their word ends. All others go as texts of their own.
         """
         texts = [w.decode() for w in words]
         stems = [t[:-1] if t[-1] in ".," else t for t in texts]
@@ -85,8 +86,10 @@ class WordEncoder:
                 run, ends = ids.tobytes(), (ids.itemsize * cuts).tolist()
                 known.update(zip(part, (run[a:b] for a, b in zip([0, *ends], ends))))
         tails = {tail: np.array(self._ids(tail), self.width).tobytes() for tail in ".,"} | {"": b""}
-        return [known[stem] + tails[text[len(stem):]] if stem in known
-                else np.array(self._ids(text), self.width).tobytes() for text, stem in zip(texts, stems)]
+        single = [text for text, stem in zip(texts, stems) if stem not in known]
+        found = self.library.encode_batch_fast(single, add_special_tokens=False)
+        others = {text: np.array(word.ids, self.width).tobytes() for text, word in zip(single, found)}
+        return [known[stem] + tails[text[len(stem):]] if stem in known else others[text] for text, stem in zip(texts, stems)]
 
 
 @functools.lru_cache(maxsize=1)
