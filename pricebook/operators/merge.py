@@ -27,38 +27,36 @@ def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     return batch.join(stored, _null_safe_match(batch, stored, keys), "left_anti")
 
 
-def _cut_to_batch_range(target: DataFrame, batch: DataFrame, range_column: str) -> DataFrame:
-    """``target`` restricted to the batch's min..max of a date key (NULLs kept); the bounds are
-    literals, so the cut reaches the target's scan."""
-    bounds = batch.agg(F.min(range_column).alias("lo"), F.max(range_column).alias("hi")).first()
-    if bounds["lo"] is None:
-        return target.where(F.col(range_column).isNull())
-    return target.where(F.col(range_column).isNull()
-                        | F.col(range_column).between(bounds["lo"], bounds["hi"]))
-
-
-def mark_new(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-             range_column: str | None = None, flag: str = "_new") -> DataFrame:
+def _cut_to_range(target: DataFrame, batch: DataFrame, column: str | None, bounds: tuple | None) -> DataFrame:
+    """``target`` restricted to the batch's range of a date key (NULLs kept). The bounds are literals, so the
+    cut reaches the target's scan; they are worked out from the batch unless given."""
+    if column is None:
+        return target
+    low, high = bounds or batch.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return target.where(F.col(column).isNull())
+    return target.where(F.col(column).isNull() | F.col(column).between(low, high))
+
+
+def mark_new(target: DataFrame, batch: DataFrame, keys: Sequence[str], range_column: str | None = None,
+             flag: str = "_new", bounds: tuple | None = None) -> DataFrame:
     """``batch`` with a boolean ``flag``: true where its key is not in ``target`` (NULL key parts
     compare as equal). One left join against the target's distinct keys."""
-    if range_column is not None:
-        target = _cut_to_batch_range(target, batch, range_column)
-    stored = target.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    stored = _cut_to_range(target, batch, range_column, bounds).select(*keys).distinct().withColumn("_stored", F.lit(True))
     marked = batch.join(stored, _null_safe_match(batch, stored, keys), "left")
     return marked.select(*[batch[c] for c in batch.columns],
                          F.col("_stored").isNull().alias(flag))
 
 
 def append_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                     range_column: str | None = None) -> DataFrame:
+                     range_column: str | None = None, bounds: tuple | None = None) -> DataFrame:
     """The rows to append: unseen keys only, so the stored row always wins and reruns add nothing.
 
-    With ``range_column`` (a date key), ``target`` is first cut to the batch's min..max range of
-    that column; the bounds are literals, so the cut reaches the target's scan.
+    With ``range_column`` (a date key), only that range of ``target`` is read. Give its ``bounds`` where they
+    are known, or the batch is computed once more to find them. A target partitioned by the column then
+    opens the files of these days only.
     """
-    if range_column is not None:
-        target = _cut_to_batch_range(target, batch, range_column)
-    return new_rows(target, batch, keys)
+    return new_rows(_cut_to_range(target, batch, range_column, bounds), batch, keys)
 
 
 def write_append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -3,6 +3,8 @@ sets not audited yet, and the split of price history into usable and quarantined
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,16 +64,18 @@ def untracked_sets(sets: DataFrame, audit: DataFrame) -> DataFrame:
     return sets.select("setid").join(audit.select("setid"), "setid", "left_anti")
 
 
-def publish_if_complete(spark: SparkSession, result: DataFrame, audit: DataFrame,
+def publish_if_complete(spark: SparkSession, result: DataFrame, check: Callable[[DataFrame], DataFrame],
                         staged_path: str, live_name: str) -> bool:
-    """Stage ``result`` and point the view ``live_name`` at it only if every set completed.
+    """Write ``result`` to the fresh folder ``staged_path`` and let the view ``live_name`` show it if complete.
 
-    Otherwise the view keeps the table it pointed at before. Returns whether it was replaced.
+    ``check`` audits the written files, so the table is computed once and what was audited is what is
+    published. The view is stored in the catalogue: every session sees the switch, and with a failed audit
+    the view keeps showing the table it showed before. Returns whether it was switched.
     """
-    if not all_complete(audit):
-        return False
     result.write.mode("errorifexists").parquet(staged_path)
-    spark.read.parquet(staged_path).createOrReplaceTempView(live_name)
+    if not all_complete(check(spark.read.schema(result.schema).parquet(staged_path))):
+        return False
+    spark.sql(f"CREATE OR REPLACE VIEW {live_name} AS SELECT * FROM parquet.`{staged_path}`")
     return True
 
 

@@ -113,11 +113,9 @@ def nightly_refresh(spark: SparkSession, inputs: str, folder: str, run_ts: dt.da
 
     def card_quotes():
         history = wh.history("price_history")
-        # The report reads the history before this run's rows are appended.
-        report = ingest.card_ingest_report(responses, price_map, cards, history)
+        new, report = ingest.card_ingest(responses, price_map, cards, history, new_work_dir(spark, "card-quotes"))
         wh.append("card_ingest_reports", new_rows(wh.table_or_empty("card_ingest_reports", report),
                                                   report, ["setid", "day"]))
-        new = ingest.ingest_card_quotes(responses, price_map, cards, history)
         n = wh.append("price_history_appended", _history_rows(
             new, run_ts, ["cardid", "variant", "price", "updatedsource", "updated", "source"]))
         return n, "complete", ""

@@ -117,15 +117,18 @@ def test_paged_json_counts_and_skips_bad_pages(spark):
 
 
 def test_publish_only_complete_audits(spark):
-    old = spark.createDataFrame([("old",)], "v string")
-    old.createOrReplaceTempView("live_changes")
-    new = spark.createDataFrame([("new",)], "v string")
-    failed = spark.createDataFrame([("s1", "complete"), ("s2", "failed")], "setid string, status string")
-    assert not audit.publish_if_complete(spark, new, failed, os.path.join(_folder(), "a"), "live_changes")
-    assert spark.table("live_changes").collect()[0].v == "old"
-    done = spark.createDataFrame([("s1", "complete")], "setid string, status string")
-    assert audit.publish_if_complete(spark, new, done, os.path.join(_folder(), "b"), "live_changes")
-    assert spark.table("live_changes").collect()[0].v == "new"
+    old, new = (spark.createDataFrame([(v,)], "v string") for v in ("old", "new"))
+    other = spark.newSession()
+
+    def audited(status):
+        return lambda written: written.select(F.lit("s1").alias("setid"), F.lit(status).alias("status"))
+
+    assert audit.publish_if_complete(spark, old, audited("complete"), os.path.join(_folder(), "a"), "live_changes")
+    assert not audit.publish_if_complete(spark, new, audited("failed"), os.path.join(_folder(), "b"), "live_changes")
+    assert other.table("live_changes").collect()[0].v == "old"
+    assert audit.publish_if_complete(spark, new, audited("complete"), os.path.join(_folder(), "c"), "live_changes")
+    assert other.table("live_changes").collect()[0].v == "new"
+    spark.sql("DROP VIEW live_changes")
 
 
 def test_asset_manifest_adds_sprites_on_request(spark, sf0001):
