@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebook.llm.tables import read_documents, whole_text, written
+from pricebook.llm.tables import free_names, read_documents, whole_text, written
 
 # A line on more than this share of a host's pages, and on two or more, is boilerplate.
 BOILERPLATE_RATIO = 0.1
@@ -48,25 +48,31 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text",
-                     ratio: float = BOILERPLATE_RATIO) -> DataFrame:
+                     ratio: float = BOILERPLATE_RATIO, copy_share: float | None = COPY_SHARE) -> DataFrame:
     """``docs`` without boilerplate lines in ``text_col``; every row and column stays.
 
-    Adds ``lines_dropped`` (replacing a column of that name). A text that consists almost wholly
-    of boilerplate stays as it is, as it would be lost otherwise. A NULL text stays NULL; NULL hosts
-    form one site. Rows that repeat count as one page. An empty table gives an empty result.
+    Adds ``lines_dropped`` (replacing a column of that name). A page with ``copy_share`` or more of its
+    characters in boilerplate lines is taken for a near copy of other pages and stays as it is; with None
+    it loses these lines too. A NULL text stays NULL; NULL hosts form one site. Rows that repeat count as
+    one page. An empty table gives an empty result.
     """
+    docs = docs.drop("lines_dropped")
+    host, boilerplate, kept = free_names(docs, "_site", "_boilerplate", "_kept")
     found = written(boilerplate_lines(docs, host_col, text_col, ratio), "boilerplate")
-    site = found.select(F.col("host").alias("_site"), F.col("boilerplate").alias("_boilerplate"))
-    joined = docs.drop("lines_dropped").join(site, F.col(host_col).eqNullSafe(F.col("_site")), "left")
+    site = found.select(F.col("host").alias(host), F.col("boilerplate").alias(boilerplate))
+    joined = docs.join(site, F.col(host_col).eqNullSafe(F.col(host)), "left")
     lines = lines_of(F.col(text_col))
-    kept = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", F.xxhash64(line)))
-    affected = F.col("_boilerplate").isNotNull() & F.col(text_col).isNotNull()
-    own = F.length(F.array_join("_kept", "")) > (1 - COPY_SHARE) * F.length(F.array_join(lines, ""))
-    result = joined.withColumn("_kept", F.when(affected, kept)) \
-        .withColumn("lines_dropped", F.when(affected & own, F.size(lines) - F.size("_kept")).otherwise(0)) \
-        .withColumn(text_col, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n"))
+    own = F.filter(lines, lambda line: ~F.array_contains(boilerplate, F.xxhash64(line)))
+    affected = F.col(boilerplate).isNotNull() & F.col(text_col).isNotNull()
+    if copy_share is not None:
+        cleaned = affected & (F.length(F.array_join(kept, "")) > (1 - copy_share) * F.length(F.array_join(lines, "")))
+    else:
+        cleaned = affected
+    result = joined.withColumn(kept, F.when(affected, own)) \
+        .withColumn("lines_dropped", F.when(cleaned, F.size(lines) - F.size(kept)).otherwise(0)) \
+        .withColumn(text_col, F.when(F.col("lines_dropped") > 0, F.array_join(kept, "\n"))
                     .otherwise(F.col(text_col)))
-    return result.drop("_site", "_boilerplate", "_kept")
+    return result.drop(host, boilerplate, kept)
 
 
 def boilerplate_job(spark: SparkSession, root: str) -> DataFrame:

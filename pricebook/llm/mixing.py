@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricebook.llm.tables import WORD, read_documents, whole_text, written
+from pricebook.llm.tables import WORD, free_names, read_documents, whole_text, written
 
 # Weights given to the sources in order, repeating.
 WEIGHTS = (1, 2, 3)
@@ -152,10 +152,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, columns unchanged.
 
     Ids should be unique; rows that repeat an id are each taken as often as one of them."""
+    chosen_id, copies, copy = free_names(docs, "_chosen", "_copies", "_copy")
     chosen = choose_copies(docs, id_col, source_col, text_col).where("copies > 0") \
-        .groupBy(F.col(id_col).alias("_chosen")).agg(F.max("copies").cast("int").alias("_copies"))
-    repeated = docs.join(chosen, F.col(id_col) == F.col("_chosen")) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .groupBy(F.col(id_col).alias(chosen_id)).agg(F.max("copies").cast("int").alias(copies))
+    repeated = docs.join(chosen, F.col(id_col) == F.col(chosen_id)) \
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -25,6 +25,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores behind it where ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken) for name in names]
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh folder on shared storage and read back.
 
