@@ -174,6 +174,36 @@ def test_json_array_set_comes_from_the_first_card_in_the_file(spark):
     assert assets_listed.count() == 0
 
 
+def test_json_arrays_are_read_in_pieces(spark):
+    # Made-up card files with braces, quotes and backslashes inside texts, in several layouts.
+    odd_texts = ["{R}{W}", 'a "quoted } brace"', "back\\\\slash\\", "}", "{", "", "line\nbreak {", "é]["]
+    cards = [{"id": f"zz1-{i}", "name": odd_texts[i % len(odd_texts)], "rules": [odd_texts[i % 7], "}{"],
+              "images": {"small": f"u{i}", "large": "{"}} for i in range(3000)]
+    folder = _folder()
+    os.makedirs(os.path.join(folder, "inner"))
+    texts = {"inner/dense": json.dumps(cards, separators=(",", ":")), "wide": json.dumps(cards[:50], indent=2) + "\n",
+             "none": "[]", "cut": json.dumps(cards)[:-1], "torn": json.dumps(cards)[:100_000], "blank": "",
+             "joined": json.dumps(cards[:2]).replace("}, {", "} {"), "object": json.dumps(cards[0])}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name + ".json"), "w") as fh:
+            fh.write(text)
+    # Small splits spread one file over many tasks.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        docs, bad = files.read_json_array(spark, folder)
+        names = lambda rows: sorted(os.path.basename(r.source_file).removesuffix(".json") for r in rows)
+        assert names(bad.collect()) == ["cut", "joined", "object", "torn"]
+        rows = docs.orderBy("source_file", "pos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, wanted in (("dense", cards), ("wide", cards[:50])):
+        found = [r for r in rows if r.source_file.endswith(name + ".json")]
+        assert [(r.pos, r.id, r.name, r.rules, r.images.small, r.first_id) for r in found] == [
+            (i, c["id"], c["name"], c["rules"], c["images"]["small"], "zz1-0") for i, c in enumerate(wanted)]
+    assert len(rows) == 3050
+
+
 def test_last_loaded_rate_wins_over_a_newer_one(spark):
     # Made-up rates: the response of the second load is older than that of the first.
     work = _folder()
