@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from pricebook.functions.dates import parse_slash_date
 from pricebook.functions.text import redirect_product_id, set_of_card, variant_label, webp_path
+from pricebook.operators import skew
 from pricebook.operators.lookups import filter_scope
 from pricebook.operators.merge import new_rows, upsert, upsert_columns, write_new_version
 from pricebook.operators.ranking import rank_within
@@ -146,15 +147,21 @@ def refresh_search_tokens(stored: DataFrame, cards: DataFrame) -> DataFrame:
                   ["cardid"])
 
 
-def tfidf_terms(tokens: DataFrame, documents: int | None = None) -> DataFrame:
-    """Per card and distinct term: ``tf * ln((N + 1) / (df + 1))`` over the long arrays."""
+def tfidf_terms(tokens: DataFrame, documents: int | None = None,
+                rows_per_split: int = skew.MIN_ROWS_PER_SPLIT) -> DataFrame:
+    """Per card and distinct term: ``tf * ln((N + 1) / (df + 1))`` over the long arrays.
+
+    A term on more than ``rows_per_split`` cards meets its count in several tasks."""
     if documents is None:
         documents = tokens.select("cardid").distinct().count()
     tf = tokens.select("cardid", F.explode("vector").alias("term")) \
         .groupBy("cardid", "term").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    hot = skew.hot_keys(df, ["term"], "df", rows_per_split)
+    counted = skew.spread_rows(tf, hot, ["term"], F.col("cardid")).join(
+        skew.repeat_per_split(df, hot, ["term"], "df", rows_per_split), ["term", skew.SPLIT])
     n = F.lit(float(documents))
-    return tf.join(df, "term").select(
+    return counted.select(
         "cardid", "term", "tf", "df",
         (F.col("tf") * F.log((n + 1) / (F.col("df") + 1))).alias("weight"))
 

@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebook.plans import similar
 from pricebook.plans.catalog import search_tokens, tfidf_terms
@@ -47,3 +48,21 @@ def test_refresh_replaces_loaded_cards_only(spark, sf0001):
     again, second = similar.refresh_similar_cards(spark, tokens, cards.limit(3), new_work_dir(spark, "similar-test"))
     assert again.count() == tokens.count() == cards.count()
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_a_term_on_every_card_is_spread_over_tasks(spark):
+    tokens = spark.range(2000).selectExpr(
+        "cast(id AS string) AS cardid", "array('everywhere', 'everywhere', concat('t', id % 300), NULL) AS vector")
+    whole, split = tfidf_terms(tokens), tfidf_terms(tokens, rows_per_split=100)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = split.where("term = 'everywhere'").select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks >= 3
+        assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
+        assert whole.count() == 4000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
