@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebook.functions.dates import MICROS_PER_DAY
+from pricebook.functions.dates import MICROS_PER_DAY, date_back, utc_date
 from pricebook.functions.order import packed, long_rank
 from pricebook.operators import skew
 
@@ -62,3 +62,35 @@ def _carried_over(timed: DataFrame, keys: Sequence[str], ident: str, value: str)
     following = F.lead("_from").over(Window.partitionBy(*keys).orderBy("_from"))
     return last.withColumn("_next", following).where("_next IS NOT NULL").select(
         *keys, F.explode(F.sequence(F.col("_from") + 1, F.col("_next"))).alias("_day"), "_carried")
+
+
+def last_values_back(rows: DataFrame, keys: Sequence[str], time: str, ident: str, value: str,
+                     periods: Mapping[str, tuple[int, int]], before: str) -> DataFrame:
+    """Like ``last_values``, for calendar periods back from each row's own ``time`` and, as ``before``, for any
+    earlier time. ``periods`` gives the days and months to go back. Rows are shuffled and sorted once.
+
+    Rows are ordered in a calendar whose months all have 32 days. There a period has only a few lengths: a month
+    is 32 days, and up to 3 more where its end is clamped. Each length is a range of one window over the key.
+    """
+    def place(day: Column) -> Column:
+        return (F.year(day) * 12 + F.month(day)) * 32 + F.dayofmonth(day)
+
+    today = utc_date(F.col(time))
+    within = F.pmod(F.unix_micros(F.col(time)), F.lit(MICROS_PER_DAY))
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    placed = rows.where(complete).repartition(*keys).withColumn("_at", place(today).cast("long") * MICROS_PER_DAY + within)
+    # Rows of one instant all stand for the last of them.
+    instant = Window.partitionBy(*keys, "_at").orderBy(ident).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = Window.partitionBy(*keys).orderBy("_at")
+
+    def back(micros: int) -> Column:
+        return F.last("_value").over(own.rangeBetween(Window.unboundedPreceding, -micros))
+
+    answers = {before: back(1)}
+    for name, (days, months) in periods.items():
+        lengths = [32 * months + n for n in range(4)] if months else [days, *[days + 32 - n for n in range(28, 32)]]
+        gone = place(today) - place(date_back(today, days, months))
+        answers[name] = F.coalesce(*[F.when(gone == n, back(n * MICROS_PER_DAY)) for n in lengths])
+    found = placed.withColumn("_value", F.last(value).over(instant)).select(*rows.columns, *[c.alias(name) for name, c in answers.items()])
+    kind = rows.schema[value].dataType
+    return found.unionByName(rows.where(~complete).select("*", *[F.lit(None).cast(kind).alias(name) for name in answers]))

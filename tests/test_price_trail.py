@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from pricebook.operators.asof import last_values
+from pricebook.operators.asof import last_values, last_values_back
 from pricebook.plans import changes
 from pricebook.sources.schemas import GRADED_SALES
 from pricebook.sources.tables import read_table
@@ -59,3 +59,10 @@ def test_popular_cards_are_cut_into_days(spark, sales):
     plan = last_values(spark.createDataFrame(sales, GRADED_SALES).where("price IS NOT NULL"), ["cardid"], changes.F.unix_micros("sold_date"),
                        "id", "price", {"now": changes.F.unix_micros("sold_date")})._jdf.queryExecution().optimizedPlan().toString()
     assert "windowspecdefinition(cardid" in plan and "_day" in plan.split("windowspecdefinition(cardid")[1][:40]
+
+
+def test_sales_are_shuffled_once_and_not_multiplied(spark, sales):
+    priced = spark.createDataFrame(sales, GRADED_SALES).where("price IS NOT NULL")
+    looked = last_values_back(priced, changes.GRADED_KEYS, "sold_date", "id", "price", HORIZONS, "previous_price")
+    plan = looked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Generate" not in plan
