@@ -47,45 +47,46 @@ def _nights(history: DataFrame, dates: DataFrame) -> DataFrame:
     return dates.join(loads, "log_date", "left").select("log_date", latest.alias("latest")).where("latest IS NOT NULL")
 
 
-def _compared_days(nights: DataFrame, tolerance_days: int) -> DataFrame:
-    """The source days each night compares: the latest day, the day before and each horizon's band."""
-    latest = F.col("latest")
-    asked = [("", latest, 0), ("previous", F.date_sub(latest, 1), 0)] + [
-        (label, date_back(latest, days, months), tolerance_days - 1) for label, days, months in HORIZONS]
-    rows = F.array(*[F.struct(F.lit(slot).alias("slot"), target.alias("target"), F.lit(back).alias("back")) for slot, target, back in asked])
-    return nights.select("log_date", "latest", F.inline(rows)).select(
-        "log_date", "latest", "slot", "target", F.explode(F.sequence(F.date_sub("target", F.col("back")), "target")).alias("updatedsource"))
+def _day_series(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key its ``first`` source day and ``days``: one entry per calendar day from then on, NULL where a day has no row."""
+    rows = F.array_sort(F.collect_list(F.struct("updatedsource", "known", "price")))
+
+    def with_gap(row: Column, place: Column) -> Column:
+        following = F.get("rows", place + 1)["updatedsource"]
+        gap = F.coalesce(F.date_diff(following, row["updatedsource"]) - 1, F.lit(0))
+        return F.concat(F.array(row), F.array_repeat(F.when(F.lit(False), row), gap))
+
+    return priced.groupBy(*keys).agg(rows.alias("rows")).select(
+        *keys, F.get("rows", F.lit(0))["updatedsource"].alias("first"), F.flatten(F.transform("rows", with_gap)).alias("days"))
 
 
 def logged_changes(history: DataFrame, items: DataFrame, keys: Sequence[str], dates: DataFrame,
                    tolerance_days: int = 7) -> DataFrame:
     """The daily change table of every log date in ``dates``, with ``log_date``.
 
-    Per key and day one price counts, known from the day it was first loaded. Each is matched with the
-    nights that compare its day; a price followed by a later one that the night also knew is left out early,
-    so few rows are left to aggregate. All of it happens in the tasks that hold the key. The table of
-    compared days grows with the calendar only and is broadcast.
+    Per key and day one price counts, known from the day it was first loaded. A key's days are one array, in
+    which each night looks up the days it compares. So nothing is grouped by key and night, and a task holds no
+    more than the prices of its keys. The table of nights grows with the calendar only and is broadcast.
     """
     rows = history.where(F.col("updatedsource").isNotNull())
     priced = rows.join(items.select(keys[0]), keys[0], "left_semi").groupBy(*keys, "updatedsource").agg(
         F.min_by("price", time_then_price(F.col("updated"), F.col("price"))).alias("price"),
         F.min(utc_date(F.col("updated"))).alias("known"))
-    following = Window.partitionBy(*keys).orderBy("updatedsource")
-    dated = priced.withColumns({"next_day": F.lead("updatedsource").over(following), "next_known": F.lead("known").over(following)})
-    compared = F.broadcast(_compared_days(_nights(history, dates), tolerance_days))
-    superseded = F.coalesce((F.col("next_day") <= F.col("target")) & (F.col("next_known") <= F.col("log_date")), F.lit(False))
-    matched = dated.join(compared, "updatedsource").where((F.col("known") <= F.col("log_date")) & ~superseded)
-
-    def price(slot: str) -> Column:
-        return F.max_by("price", F.when(F.col("slot") == slot, F.col("updatedsource")))
-
-    looked = matched.groupBy("log_date", "latest", *keys).agg(
-        F.max(F.when(F.col("slot") == "", 1)).alias("_has_current"), price("").alias("current_price"),
-        price("previous").alias("previous_price"), *[price(label).alias(f"previous_price_{label}") for label, _, _ in HORIZONS])
+    nightly = _day_series(priced, keys).crossJoin(F.broadcast(_nights(history, dates)))
+    latest = F.col("latest")
+
+    def last_known(target: Column, days: int = 1) -> Column:
+        """The row of the last of ``days`` days up to ``target`` that the night knew."""
+        asked = [F.get("days", F.date_diff(target, F.col("first")) - back) for back in range(days)]
+        return F.coalesce(*[F.when(row["known"] <= F.col("log_date"), row) for row in asked])
+
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    masked = ["previous_price", *[f"previous_price_{label}" for label, _, _ in HORIZONS]]
-    return looked.where("_has_current IS NOT NULL").withColumns({c: F.when(complete, F.col(c)) for c in masked}).select(
-        "log_date", *keys, *change_columns(F.col("current_price"), F.date_sub("latest", 3), F.col("latest"), False))
+    earlier = {"previous_price": last_known(F.date_sub(latest, 1)), **{
+        f"previous_price_{label}": last_known(date_back(latest, days, months), tolerance_days) for label, days, months in HORIZONS}}
+    looked = nightly.where(last_known(latest).isNotNull()).select(
+        "log_date", "latest", *keys, last_known(latest)["price"].alias("current_price"),
+        *[F.when(complete, row["price"]).alias(name) for name, row in earlier.items()])
+    return looked.select("log_date", *keys, *change_columns(F.col("current_price"), F.date_sub("latest", 3), latest, False))
 
 
 def price_change_log(card_history: DataFrame, sealed_history: DataFrame, cards: DataFrame, sealed: DataFrame,

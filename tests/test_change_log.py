@@ -46,3 +46,11 @@ def test_a_night_without_prices(spark, sf0001):
     cards, sealed, sets, card_prices, sealed_prices = (read_table(spark, sf0001, t) for t in (
         "cards", "sealed_products", "card_sets", "price_history", "sealed_history"))
     assert change_log.price_change_log(card_prices.limit(0), sealed_prices.limit(0), cards, sealed, sets).count() == 0
+
+
+def test_nights_are_not_grouped_by_key(spark, sf0001):
+    card_prices, sealed_prices, cards, sealed, sets = (read_table(spark, sf0001, t) for t in (
+        "price_history", "sealed_history", "cards", "sealed_products", "card_sets"))
+    plan = change_log.price_change_log(card_prices, sealed_prices, cards, sealed, sets)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.split("\n") if "Aggregate [" in line]
+    assert groups and not any("log_date" in line.split("]")[0] and "cardid" in line.split("]")[0] for line in groups)
