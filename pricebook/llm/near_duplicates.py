@@ -2,11 +2,9 @@
 
 Each document stands in several prefix trees, in each under a row of minimum hashes of its own. Documents
 meet if their rows begin alike in some tree. The longer the shared beginning, the fewer strangers meet, so
-the join starts from whole rows and shortens them until enough partners meet: a bounded sample of
-documents is compared with all others, and the prefix is the longest at which the wanted share of the
-sample meets even its least similar partner. Few partners in the sample prove little, so then the prefix
-also has to be short enough for pairs right at the threshold. Who shares a longer prefix also shares each
-shorter one, so only the length settled on is joined.
+whole rows are shortened only until a pair right at the threshold meets with the wanted probability. That
+follows from the threshold and the number of trees, whatever the documents are. Who shares a longer prefix
+also shares each shorter one, so only the length settled on is joined.
 
 Documents that meet are compared by all their minimum hashes, those that look alike are brought
 together, and their 5-gram sets are compared exactly.
@@ -34,9 +32,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TREES = 18
 LONGEST_PREFIX = 8
-# Share of the sampled documents that have to meet their least similar partner, and the size of the sample.
+# Share of the pairs right at the threshold that have to meet; more similar ones meet more often.
 RECALL = 0.998
-SAMPLE = 2000
 # Standard deviations by which the estimate from minimum hashes may fall short of the threshold.
 MARGIN = 4
 # Documents per block of a large group: under one prefix, and for the exact comparison.
@@ -52,55 +49,6 @@ def expected_length(threshold: float, recall: float = RECALL) -> int:
     return length
 
 
-def shared_prefixes(reps: DataFrame, threshold: float) -> dict[int, int]:
-    """How many sampled documents share a prefix of each length, at most, with their least similar partner.
-
-    The sample holds ``SAMPLE`` documents, the first by a hash of their ids. Each is compared with all
-    documents by minimum hashes; those that agree in a share of ``threshold`` or more are its partners.
-    Sampled documents without partners aren't counted."""
-    sample = reps.select("rep", "hashes").orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE).collect()
-    wanted = [(r.rep, np.frombuffer(r.hashes, np.uint8)) for r in sample]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rep = batch.column("rep").to_numpy()
-            hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.uint8).reshape(len(rep), -1)
-            # Partners agree in most first levels, strangers in hardly any: most rows end here.
-            first = np.ascontiguousarray(hashes[:, ::LONGEST_PREFIX].T)
-            found = []
-            for own, row in wanted:
-                agreed = np.zeros(len(rep), np.uint8)
-                for level, value in zip(first, row[::LONGEST_PREFIX]):
-                    agreed += level == value
-                near = np.flatnonzero((agreed >= TREES * threshold / 4) & (rep != own))
-                same = hashes[near] == row
-                total = same.sum(axis=1)
-                same, total = same[total >= threshold * len(row)], total[total >= threshold * len(row)]
-                if len(total):
-                    shared = np.cumprod(same.reshape(len(same), TREES, -1), axis=2).sum(axis=2).max(axis=1)
-                    found.append((own, *min(zip(total.tolist(), shared.tolist()))))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["rep", "agreed", "shared"])
-
-    least = reps.select("rep", "hashes").mapInArrow(run, "rep long, agreed long, shared long") \
-        .groupBy("rep").agg(F.min(F.struct("agreed", "shared"))["shared"].alias("shared"))
-    return {r["shared"]: r["count"] for r in least.groupBy("shared").count().collect()}
-
-
-def prefix_length(shared: dict[int, int], threshold: float, recall: float = RECALL) -> int:
-    """The longest prefix that a share of ``recall`` of the sampled documents has in common with its least
-    similar partner. Beyond the length expected to do at the threshold, one more document counts as missed,
-    so that a small sample can't lengthen the prefix."""
-    sampled, expected = sum(shared.values()), expected_length(threshold, recall)
-    for length in range(LONGEST_PREFIX, 1, -1):
-        met = sum(n for most, n in shared.items() if most >= length)
-        if met >= recall * (sampled + (length > expected)):
-            return length
-    return 1
-
-
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The different 5-gram hashes of each text, ascending, and where each text's begin.
 
@@ -265,7 +213,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col:
         F.first("hashes").alias("hashes")), "representatives")
 
     # Who shares a prefix in some tree, and how many do.
-    length = prefix_length(shared_prefixes(reps, threshold), threshold)
+    length = expected_length(threshold)
     places = reps.select("rep", F.explode(F.array(*[
         F.xxhash64(F.lit(tree), F.substring("hashes", 1 + tree * LONGEST_PREFIX, length)) for tree in range(TREES)])).alias("prefix"))
     crowded = places.groupBy("prefix").agg(F.count(F.lit(1)).alias("members")).where("members > 1")

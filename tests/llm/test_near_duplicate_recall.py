@@ -27,12 +27,23 @@ def test_recall_on_documents(spark):
 
 
 def test_prefixes_are_shortened_until_enough_partners_meet():
-    longest = near_duplicates.LONGEST_PREFIX
+    longest, trees = near_duplicates.LONGEST_PREFIX, near_duplicates.TREES
     assert near_duplicates.expected_length(0.8, 0.99) == 6
-    assert near_duplicates.prefix_length({longest: 1000}, 0.8, recall=0.99) == longest
-    assert near_duplicates.prefix_length({longest: 900, 7: 95, 4: 5}, 0.8, recall=0.99) == 7
-    assert near_duplicates.prefix_length({longest: 900, 7: 50, 4: 50}, 0.8, recall=0.99) == 4
-    assert near_duplicates.prefix_length({0: 1}, 0.8) == 1
-    # A few partners, or none, don't show that longer prefixes would do.
-    assert near_duplicates.prefix_length({longest: 10}, 0.8, recall=0.99) == 6
-    assert near_duplicates.prefix_length({}, 0.8, recall=0.99) == 6
+    assert near_duplicates.expected_length(0.8) == 5
+    assert near_duplicates.expected_length(1.0) == longest
+    for threshold in (0.5, 0.6, 0.7, 0.8, 0.9, 0.95):
+        for recall in (0.9, 0.99, 0.998):
+            enough = [n for n in range(1, longest + 1) if 1 - (1 - threshold ** n) ** trees >= recall]
+            assert near_duplicates.expected_length(threshold, recall) == max(enough, default=1)
+
+
+def test_no_part_of_the_documents_decides_for_all(spark, monkeypatch):
+    def refused(*_):
+        raise AssertionError("only some documents are read")
+
+    # Made-up texts in pairs of copies that differ in their first word.
+    rows = [(n, " ".join([f"first{n}", *[f"w{n // 2}x{k}" for k in range(60)]])) for n in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "limit", refused)
+    found = near_duplicates.find_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(n, n - n % 2, 1) for n in range(40)]
