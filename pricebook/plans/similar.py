@@ -1,69 +1,35 @@
 """The cards whose texts are most alike, by the cosine of their term weights.
 
-An inverted index pairs only cards that share a term. Terms on many cards pair nearly everything and say
-little, so they are opened only where they can matter: a first pass over the other terms gives each card a
-similarity that its last place surely reaches, and the largest weights of the terms bound what cards
-sharing nothing but common terms can reach. The result is exact whatever is skipped.
+Most terms of a large catalogue are on very many cards, so an index of terms would pair nearly all cards.
+``nearest_rows`` rules out pairs by a bound on their cosine instead. The result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.operators.merge import write_new_version
-from pricebook.operators.ranking import rank_within
 from pricebook.plans.catalog import refresh_search_tokens, search_tokens, tfidf_terms
 from pricebook.session import new_work_dir
 from pricebook.sources.tables import read_table
 
-# Similarities are compared after rounding, so bounds leave room for one step of the last digit.
-DIGITS = 6
 
-
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Cards of both sides that share a term, with the term's part of their cosine."""
-    other = right.select("term", F.col("cardid").alias("similar_cardid"), F.col("share").alias("other_share"))
-    return left.join(other, "term").where("cardid <> similar_cardid").select(
-        "cardid", "similar_cardid", (F.col("share") * F.col("other_share")).alias("part"))
-
-
-def _cosine(own: Column, other: Column, lengths: Column) -> Column:
-    """Of two term-to-weight maps, summed in the order of the terms, so that both sides agree."""
-    shared = F.array_sort(F.array_intersect(F.map_keys(own), F.map_keys(other)))
-    return F.aggregate(shared, F.lit(0.0), lambda total, term: total + own[term] * other[term]) / lengths
-
-
-def similar_cards(terms: DataFrame, k: int = 10, common: int = 1000) -> DataFrame:
+def similar_cards(terms: DataFrame, k: int = 10, at_once: int = 128) -> DataFrame:
     """Per card its ``k`` most similar other cards with their rank and similarity, equal ones by id.
 
-    ``terms`` holds one row per card and term with ``df``, the number of cards with the term, and ``weight``,
-    as ``tfidf_terms`` gives. Terms on more than ``common`` cards count as common. Only similarities above 0
-    after rounding count, so a card without such a neighbour, or without weights, gives no rows.
+    ``terms`` holds one row per card and term with its ``weight``, as ``tfidf_terms`` gives; terms are told apart
+    by a 64-bit hash. Only similarities above 0 after rounding count, so a card without such a neighbour, or
+    without weights, gives no rows. A task compares ``at_once`` of its cards at a time, which bounds its memory.
     """
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    vectors = terms.groupBy("cardid").agg(
-        length.alias("length"), F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights")).where("length > 0")
-    shares = terms.join(vectors.select("cardid", "length"), "cardid").select(
-        "cardid", "term", "df", (F.col("weight") / F.col("length")).alias("share"))
-    rare = shares.where(F.col("df") <= common)
-
-    partly = _pairs(rare, rare).groupBy("cardid", "similar_cardid").agg(F.sum("part").alias("part"))
-    last = rank_within(partly, ["cardid"], [F.col("part").desc()]).where(F.col("rank") == k)
-    surely = last.select("cardid", (F.col("part") - 10.0 ** -DIGITS).alias("surely"))
-
-    # What a card can still reach with another that shares only this term and more common ones.
-    most = shares.groupBy("term").agg(F.max("share").alias("most"))
-    onwards = Window.partitionBy("cardid").orderBy(F.col("df").desc(), "term")
-    opened = shares.join(most, "term").withColumn("reach", F.sum(F.col("share") * F.col("most")).over(onwards)) \
-        .join(surely, "cardid", "left").where(F.col("reach") >= F.coalesce("surely", F.lit(0.0)))
-    candidates = _pairs(opened, shares).select("cardid", "similar_cardid").distinct()
-
-    other = vectors.select(F.col("cardid").alias("similar_cardid"), F.col("length").alias("other_length"), F.col("weights").alias("other_weights"))
-    compared = candidates.join(vectors, "cardid").join(other, "similar_cardid").select("cardid", "similar_cardid", F.round(
-        _cosine(F.col("weights"), F.col("other_weights"), F.col("length") * F.col("other_length")), DIGITS).alias("similarity"))
-    ranked = rank_within(compared.where("similarity > 0"), ["cardid"], [F.col("similarity").desc(), F.col("similar_cardid")])
-    return ranked.where(F.col("rank") <= k).select("cardid", "rank", "similar_cardid", "similarity")
+    # Imported here, so that the other plans also work without numpy and pyarrow.
+    from pricebook.operators.nearest import nearest_rows
+
+    weighted = F.array_sort(F.collect_list(F.struct(F.xxhash64("term").alias("term"), "weight")))
+    vectors = terms.where("cardid IS NOT NULL").groupBy(F.col("cardid").alias("id")).agg(
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), weighted.alias("vector")).where("length > 0")
+    nearest = nearest_rows(vectors.select("id", "length", F.col("vector.term").alias("terms"), F.col("vector.weight").alias("weights")), k, at_once)
+    return nearest.select(F.col("id").alias("cardid"), "rank", F.col("other").alias("similar_cardid"), F.col("cosine").alias("similarity"))
 
 
 def refresh_similar_cards(spark: SparkSession, stored_tokens: DataFrame, cards: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

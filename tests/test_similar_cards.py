@@ -1,11 +1,15 @@
-"""Similar cards equal a comparison of all cards, also where common terms are left closed."""
+"""Similar cards equal a comparison of all cards, however many a task compares at a time."""
 
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricebook.operators import nearest
 from pricebook.plans import similar
 from pricebook.plans.catalog import search_tokens, tfidf_terms
 from pricebook.session import new_work_dir
@@ -23,8 +27,8 @@ def expected(vectors, k):
     return {a: [(b, -s) for s, b in sorted(rows)[:k]] for a, rows in found.items()}
 
 
-@pytest.mark.parametrize("common", [1000, 12, 0])
-def test_best_ten_equal_all_pairs(spark, common):
+@pytest.mark.parametrize("at_once", [1000, 12, 0])
+def test_best_ten_equal_all_pairs(spark, at_once):
     rng = random.Random(7)
     texts = {f"c{i}": ["on every card"] + rng.choices([f"often {n}" for n in range(4)], k=2) + rng.choices([f"t{n}" for n in range(60)], k=rng.randint(0, 9))
              for i in range(120)} | {"empty": [], "alone": ["nowhere else"], "blank": ["", " "]}
@@ -33,7 +37,7 @@ def test_best_ten_equal_all_pairs(spark, common):
     for row in terms:
         vectors.setdefault(row.cardid, {})[row.term] = row.weight
     found = {}
-    rows = similar.similar_cards(spark.createDataFrame(terms), 5, common).collect()
+    rows = similar.similar_cards(spark.createDataFrame(terms), 5, at_once).collect()
     for row in sorted(rows, key=lambda r: (r.cardid, r.rank)):
         found.setdefault(row.cardid, []).append((row.similar_cardid, row.similarity))
     want = expected(vectors, 5)
@@ -41,6 +45,34 @@ def test_best_ten_equal_all_pairs(spark, common):
     assert found == want
 
 
+def test_few_pairs_are_compared_term_by_term_where_every_term_is_common(tmp_path, monkeypatch):
+    rng = np.random.default_rng(3)
+    has = np.stack([rng.permutation(200) < 10 for _ in range(4000)])
+    weights = has * rng.uniform(1, 3, 200)
+    lengths = np.sqrt((weights ** 2).sum(axis=1))
+    ids = [f"{i:04}" for i in range(len(has))]
+    rows = pa.table({"id": ids, "length": lengths, "terms": [np.flatnonzero(h) for h in has], "weights": [w[h] for w, h in zip(weights, has)]})
+    pq.write_table(rows, tmp_path / "rows.parquet")
+    compared, cosines = [], nearest.cosines
+    monkeypatch.setattr(nearest, "cosines", lambda own, i, other, j: compared.append(len(i)) or cosines(own, i, other, j))
+    found = nearest.search(rows.slice(0, 500), [str(tmp_path / "rows.parquet")], 10, 128)
+    assert sum(compared) < 0.2 * 500 * len(has)
+    every = np.round(weights[:500] @ weights.T / np.outer(lengths[:500], lengths), 6)
+    every[np.arange(500), np.arange(500)] = 0
+    best = np.argsort(-every, axis=1, kind="stable")[:, :10]
+    assert found["other"].to_pylist() == [ids[i] for i in best.ravel()]
+    assert np.allclose(found["cosine"], np.take_along_axis(every, best, 1).ravel(), atol=1e-9)
+
+
+def test_many_equal_cards_give_the_first_by_id(spark):
+    texts = [(f"c{i}", ["same", "text"]) for i in range(300)] + [(f"d{i}", [f"own {i}"]) for i in range(9)]
+    rows = similar.similar_cards(tfidf_terms(spark.createDataFrame(texts, "cardid string, vector array<string>")), 3).collect()
+    found = {(r.cardid, r.rank): (r.similar_cardid, r.similarity) for r in rows}
+    assert len(found) == len(rows) == 900
+    assert [found["c0", n] for n in (1, 2, 3)] == [("c1", 1.0), ("c10", 1.0), ("c100", 1.0)]
+    assert [found["c299", n] for n in (1, 2, 3)] == [("c0", 1.0), ("c1", 1.0), ("c10", 1.0)]
+
+
 def test_refresh_replaces_loaded_cards_only(spark, sf0001):
     cards = read_table(spark, sf0001, "cards")
     stored = search_tokens(cards).limit(0)
